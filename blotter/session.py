@@ -53,11 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage,
-    so a lost executor recomputes from the checkpoint instead of from the sources."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder below the shared checkpoint root and return
+    the table read back: one job computes it, the lineage restarts at the written files, and
+    a lost executor re-reads them instead of recomputing from the sources."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
