@@ -1,0 +1,54 @@
+"""Second moments of sparse 0/1 indicator rows as aggregations.
+
+Rows are given in long form ``(id, feature)``.  Pairing the (at most six) features of each row
+with each other is bounded per row, so ``X'X`` is one self-join on ``id`` followed by a count
+per feature pair -- partially aggregated on every task -- and per-class sums are counts per
+(class, feature).  Only the feature-by-feature result, model-sized, reaches the driver.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def indicator_moments(long_rows: DataFrame, names: list[str], label: str | None = None):
+    """``(n, sums, gram, class_counts, class_sums, classes)`` of indicator rows.
+
+    ``long_rows`` has ``id``, ``feature`` and optionally the row's ``label``; every row id must
+    appear (rows without any feature appear with a null feature).
+    """
+    index = {f: i for i, f in enumerate(names)}
+    p = len(names)
+    feats = long_rows.where(F.col("feature").isNotNull())
+    pairs = (feats.select("id", F.col("feature").alias("a"))
+             .join(feats.select("id", F.col("feature").alias("b")), "id")
+             .groupBy("a", "b").count().collect())
+    gram = np.zeros((p, p))
+    for r in pairs:
+        if r["a"] in index and r["b"] in index:
+            gram[index[r["a"]], index[r["b"]]] = r["count"]
+    keys = [label] if label else []
+    rows = long_rows.select("id", *keys).distinct()
+    ccounts = {(r[label] if label else None): r["count"] for r in rows.groupBy(*keys).count().collect()}
+    classes = sorted(k for k in ccounts if k is not None) if label else [None]
+    n = sum(ccounts.values())
+    csums = np.zeros((len(classes), p))
+    cpos = {c: i for i, c in enumerate(classes)}
+    for r in feats.groupBy(*keys, "feature").count().collect():
+        c = r[label] if label else None
+        if c in cpos and r["feature"] in index:
+            csums[cpos[c], index[r["feature"]]] = r["count"]
+    counts = np.array([ccounts[c] for c in classes], float)
+    return n, csums.sum(0), gram, counts, csums, classes
+
+
+def pseudo_inverse(sym: np.ndarray, rel_tol: float = 1e-9) -> np.ndarray:
+    """Moore-Penrose inverse of a symmetric matrix; eigenvalues below ``rel_tol`` times the
+    largest count as zero."""
+    vals, vecs = np.linalg.eigh(sym)
+    top = np.max(np.abs(vals)) if vals.size else 0.0
+    keep = np.abs(vals) > rel_tol * top
+    inv = np.where(keep, 1.0 / np.where(keep, vals, 1.0), 0.0)
+    return (vecs * inv) @ vecs.T
