@@ -80,3 +80,17 @@ def unreadable_query_counts(curated: DataFrame) -> DataFrame:
     """How many curated queries have a readable and an unreadable time."""
     return curated.agg(F.count(F.lit(1)).alias("n_queries"),
                        F.count_if(~F.col("ts_valid")).alias("n_unreadable_time"))
+
+
+_TS = ("CASE WHEN regexp_full_match(dates, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+       "THEN try_strptime(dates, '%Y-%m-%d %H:%M:%S') END")
+
+CURATED_REPORTS_SQL = f"""
+SELECT row_no, ts, category, descript, day_of_week, district, resolution, address, x, y FROM (
+  SELECT *, {_TS} AS ts, pd_district AS district FROM incident_reports) WHERE ts IS NOT NULL
+"""
+
+CURATED_QUERIES_SQL = f"""
+SELECT id, ts, ts IS NOT NULL AS ts_valid, day_of_week, pd_district AS district, address, x, y
+FROM (SELECT *, {_TS} AS ts FROM incident_queries)
+"""

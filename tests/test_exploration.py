@@ -26,3 +26,13 @@ def test_share_ranking_ends_at_one(spark, sf001):
     assert rows[0]["rank"] == 1
     assert abs(rows[-1]["cum_share"] - 1.0) < 1e-12
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_year_counts_csv_round_trip(spark, sf001, tmp_path):
+    from blotter.sources.text_files import read_year_counts, write_year_counts
+    df = ex.top_category_year_counts(spark, sf001)
+    path = str(tmp_path / "crime_year")
+    write_year_counts(df, path)
+    back = read_year_counts(spark, path)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+    assert [r["row_no"] for r in back.collect()] == list(range(1, df.count() + 1))

@@ -90,3 +90,10 @@ def test_ingest_queries_keeps_all(spark, odd):
     assert cur.count() == spark.read.parquet(odd + "/incident_queries.parquet").count()
     r = ingest.unreadable_query_counts(cur).first()
     assert r["n_unreadable_time"] == cur.where(F.col("ts").isNull()).count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_curated_tables_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(ingest.ingest_reports(spark, data_dir), data_dir, ingest.CURATED_REPORTS_SQL)
+    assert_matches_sql(ingest.ingest_queries(spark, data_dir), data_dir, ingest.CURATED_QUERIES_SQL)
