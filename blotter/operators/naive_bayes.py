@@ -2,8 +2,8 @@
 
 Fitting is two small aggregations (class counts, and counts per class, feature and value);
 the model -- classes times distinct feature values -- is read to the driver.  Scoring is a
-narrow projection: the model travels inside the plan as literal maps from a feature value to
-the vector of per-class log probabilities, so no join or shuffle touches the scored rows.
+narrow, Arrow-batched pandas UDF holding the per-class log probabilities of every value, so
+no join or shuffle touches the scored rows.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.scoring import argmax_label, softmax
+from blotter.operators.scoring import best_class_udf, spread
 
 ZERO_PROB_FLOOR = 0.001
 
@@ -27,22 +29,26 @@ class CategoricalNaiveBayesModel:
     # feature -> value text -> per-class log P(value | class)
     log_cond: dict[str, dict[str, list[float]]]
 
-    def log_scores(self) -> Column:
-        """Per-class log score of a row; null features and unseen values add nothing."""
-        acc = F.array(*[F.lit(v) for v in self.log_prior])
-        for feature, table in self.log_cond.items():
-            lookup = F.create_map(*[x for value, logs in sorted(table.items())
-                                    for x in (F.lit(value), F.array(*[F.lit(v) for v in logs]))])
-            zeros = F.array(*[F.lit(0.0) for _ in self.classes])
-            term = F.coalesce(F.element_at(lookup, F.col(feature).cast("string")), zeros)
-            acc = F.zip_with(acc, term, lambda a, b: a + b)
-        return acc
-
     def transform(self, df: DataFrame, predicted: str = "predicted", prob: str = "prob") -> DataFrame:
-        scored = df.withColumn("_s", self.log_scores())
-        return (scored.withColumn(predicted, argmax_label(F.col("_s"), self.classes))
-                .withColumn(prob, F.array_max(softmax(F.col("_s"))))
-                .drop("_s"))
+        """Add the most likely class and its posterior; null features and unseen values add
+        nothing to a row's scores."""
+        features = list(self.log_cond)
+        prior = np.array(self.log_prior)
+        tables = [self.log_cond[f] for f in features]
+
+        def scores(*cols):
+            out = np.tile(prior, (len(cols[0]), 1))
+            for table, col in zip(tables, cols):
+                for r, v in enumerate(col):
+                    logs = table.get(v) if v is not None else None
+                    if logs is not None:
+                        out[r] += logs
+            return out
+
+        best = best_class_udf(scores, self.classes)
+        args = [F.col(f).cast("string") for f in features]
+        return (spread(df).withColumn("_b", best(*args))
+                .withColumn(predicted, F.col("_b.predicted")).withColumn(prob, F.col("_b.prob")).drop("_b"))
 
 
 class CategoricalNaiveBayes:
@@ -54,16 +60,22 @@ class CategoricalNaiveBayes:
         self.features = list(features)
 
     def fit(self, df: DataFrame) -> CategoricalNaiveBayesModel:
-        class_rows = {r[0]: r[1] for r in df.groupBy(self.label).count().collect()}
-        classes = sorted(class_rows)
-        total = sum(class_rows.values())
+        """One aggregation: counts per (class, feature, value), nulls included, so the class
+        sizes are the counts summed over any one feature's values."""
         long = df.select(self.label, F.explode(F.array(*[
             F.struct(F.lit(f).alias("f"), F.col(f).cast("string").alias("v")) for f in self.features
-        ])).alias("p")).select(self.label, "p.f", "p.v").where(F.col("v").isNotNull())
-        counts = long.groupBy("f", "v", self.label).count().collect()
+        ])).alias("p")).select(self.label, "p.f", "p.v")
+        counts = long.groupBy(self.label, "f", "v").count().collect()
+        first = self.features[0]
+        class_rows: dict[str, int] = {}
         table: dict[str, dict[str, dict[str, int]]] = {f: {} for f in self.features}
         for r in counts:
-            table[r["f"]].setdefault(r["v"], {})[r[self.label]] = r["count"]
+            if r["f"] == first:
+                class_rows[r[self.label]] = class_rows.get(r[self.label], 0) + r["count"]
+            if r["v"] is not None:
+                table[r["f"]].setdefault(r["v"], {})[r[self.label]] = r["count"]
+        classes = sorted(class_rows)
+        total = sum(class_rows.values())
         log_cond = {
             f: {v: [math.log((per.get(c, 0) / class_rows[c]) or ZERO_PROB_FLOOR) for c in classes]
                 for v, per in values.items()}
