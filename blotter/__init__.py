@@ -11,3 +11,14 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Ship this package's functions with each task by value, so Python workers run them
+    # without needing the package installed on their own path.
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
