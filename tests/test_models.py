@@ -30,7 +30,7 @@ def _check_laws(spark, data_dir, long_probs):
     assert loss < prior
 
 
-def test_naive_bayes_day_buckets_reference(spark, sf001):
+def test_naive_bayes_day_buckets_matches_numpy(spark, sf001):
     train = db.dominant_category(spark, sf001).toPandas()
     got = db.naive_bayes_day_buckets(spark, sf001).toPandas().set_index("id")
     q = db.bucket_features(spark.read.parquet(sf001 + "/incident_queries.parquet")).select(
@@ -61,7 +61,7 @@ def _dense_indicators(spark, data_dir):
     return rows, names
 
 
-def test_lda_reference(spark, sf001):
+def test_lda_matches_numpy(spark, sf001):
     rows, names = _dense_indicators(spark, sf001)
     rep = spark.read.parquet(sf001 + "/incident_reports.parquet").select("row_no", "category").toPandas()
     idx = {f: i for i, f in enumerate(names)}
@@ -93,7 +93,7 @@ def test_lda_reference(spark, sf001):
     assert np.allclose(got["prob"].to_numpy(), post.max(1), atol=1e-5)
 
 
-def test_pca_reference(spark, sf001):
+def test_pca_matches_numpy(spark, sf001):
     rows, names = _dense_indicators(spark, sf001)
     rep = spark.read.parquet(sf001 + "/incident_reports.parquet").select("row_no").toPandas()
     pos = {r: i for i, r in enumerate(rep["row_no"])}
@@ -110,7 +110,7 @@ def test_pca_reference(spark, sf001):
     assert abs(got.sum() - 100) < 1e-9
 
 
-def test_gaussian_nb_reference(spark, sf001):
+def test_gaussian_nb_matches_numpy(spark, sf001):
     feats = fe.scaled_features(spark, sf001).toPandas()
     rep = spark.read.parquet(sf001 + "/incident_reports.parquet").select("row_no", "category").toPandas()
     r = feats[feats.source == "report"].merge(rep, left_on="id", right_on="row_no")
