@@ -94,3 +94,13 @@ CURATED_QUERIES_SQL = f"""
 SELECT id, ts, ts IS NOT NULL AS ts_valid, day_of_week, pd_district AS district, address, x, y
 FROM (SELECT *, {_TS} AS ts FROM incident_queries)
 """
+
+REPORT_QUARANTINE_SQL = """
+SELECT row_no, dates AS raw_dates,
+  CASE WHEN dates IS NULL OR trim(dates) = '' THEN 'empty'
+       WHEN NOT regexp_full_match(dates, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN 'bad_layout'
+       ELSE 'impossible_time' END AS reason
+FROM incident_reports
+WHERE NOT coalesce(regexp_full_match(dates, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   AND try_strptime(dates, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)
+"""

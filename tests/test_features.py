@@ -97,3 +97,9 @@ def test_curated_tables_match_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(ingest.ingest_reports(spark, data_dir), data_dir, ingest.CURATED_REPORTS_SQL)
     assert_matches_sql(ingest.ingest_queries(spark, data_dir), data_dir, ingest.CURATED_QUERIES_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quarantine_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(ingest.report_quarantine(spark, data_dir), data_dir, ingest.REPORT_QUARANTINE_SQL)
