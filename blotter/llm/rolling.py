@@ -14,8 +14,11 @@ import pyarrow as pa
 WHITESPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 CHUNK_BYTES = 2 << 20
 
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(WHITESPACE)] = True
+# Bytes of words cut at blanks, and of words made of letters (every byte outside ASCII counts as one).
+NON_BLANK = np.ones(256, bool)
+NON_BLANK[list(WHITESPACE)] = False
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -60,10 +63,11 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every whitespace-separated word, and the first word of each row."""
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               word_bytes: np.ndarray = NON_BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word (run of ``word_bytes``), and the first word of each row."""
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_IS_SPACE[data]
+    inside[:-1] = word_bytes[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.zeros(len(data) + 1, bool)
