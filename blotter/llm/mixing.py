@@ -38,13 +38,13 @@ def phrase_topic(text: Column, phrases: dict[str, tuple[str, ...]] | None = None
 
 
 def mixing_units(docs: DataFrame, topic: Column | None = None) -> DataFrame:
-    """Per row of ``docs``: doc_id, source, language, topic and number of tokens.
+    """Per row of ``docs``: the row itself as ``doc``, its source, language, topic and number of tokens.
 
     Null sources and languages form groups of their own; null texts have no tokens.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
-        "doc_id", F.coalesce("source", F.lit("(none)")).alias("source"),
+        F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.coalesce("source", F.lit("(none)")).alias("source"),
         F.coalesce("lang", F.lit("(none)")).alias("language"),
         F.coalesce(topic if topic is not None else phrase_topic(text), F.lit("(none)")).alias("topic"),
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_tokens"))
@@ -104,9 +104,10 @@ def mix_to_targets(docs: DataFrame, exponent: float = 0.7, size: float = 1.0, se
 
     ``size`` is the expected number of tokens drawn, as a share of those in ``docs``; ``targets``
     (margin name to a table of group and ``target`` share) default to tempered shares.  Returns
-    doc_id, source, language, topic, n_tokens, rate (expected copies) and copies (drawn, at least
-    one).  The draw depends on doc_id and seed only.  Documents without words carry no weight
-    and are left out.  Rows that repeat a doc_id are drawn together.  An empty table stays empty.
+    doc (the input row), source, language, topic, n_tokens, rate (expected copies) and copies
+    (drawn, at least one).  The draw depends on doc_id and seed only.  Documents without words
+    carry no weight and are left out.  Rows that repeat a doc_id are drawn together.  An empty
+    table stays empty.
     """
     units = mixing_units(docs, topic)
     cells = cut_lineage(units.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0"), "cells")
@@ -115,11 +116,21 @@ def mix_to_targets(docs: DataFrame, exponent: float = 0.7, size: float = 1.0, se
     rates = rake(cells, targets).select(*MARGINS, (F.col("rate") * F.lit(size)).alias("rate"))
     drawn = units.where("n_tokens > 0").join(rates, list(MARGINS))
     whole = F.floor("rate")
-    extra = (uniform(F.col("doc_id"), seed) < F.col("rate") - whole).cast("long")
+    extra = (uniform(F.col("doc.doc_id"), seed) < F.col("rate") - whole).cast("long")
     return (drawn.withColumn("copies", whole + extra).where("copies > 0")
-            .select("doc_id", *MARGINS, "n_tokens", "rate", "copies"))
+            .select("doc", *MARGINS, "n_tokens", "rate", "copies"))
+
+
+def draw_documents(docs: DataFrame, **options) -> DataFrame:
+    """The drawn rows of ``docs`` as they are, with ``copies``, the number of times to train on each.
+
+    Takes the options of :func:`mix_to_targets`.  A column ``copies`` of the input is replaced.
+    """
+    drawn = mix_to_targets(docs, **options)
+    return drawn.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "copies"], "copies")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole document table, mixed to tempered shares of its sources, languages and topics."""
-    return mix_to_targets(documents(spark, data_dir))
+    mixed = mix_to_targets(documents(spark, data_dir))
+    return mixed.select("doc.doc_id", *MARGINS, "n_tokens", "rate", "copies")
