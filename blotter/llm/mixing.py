@@ -56,9 +56,9 @@ def tempered_targets(cells: DataFrame, margin: str, exponent: float) -> DataFram
     An exponent of one keeps the corpus as it is, zero weighs all groups alike.
     """
     totals = cells.groupBy(margin).agg(F.sum("n_tokens").alias("n")).where("n > 0")
-    raised = totals.select(margin, F.pow(F.col("n").cast("double"), F.lit(exponent)).alias("p"))
-    return raised.crossJoin(F.broadcast(raised.agg(F.sum("p").alias("all")))).select(
-        margin, (F.col("p") / F.col("all")).alias("target"))
+    raised = totals.select(margin, F.pow(F.col("n").cast("double"), F.lit(exponent)).alias("target"))
+    total = raised.agg(F.sum("target")).first()[0]
+    return raised.withColumn("target", F.col("target") / F.lit(total))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-6, max_sweeps: int = 300) -> DataFrame:
