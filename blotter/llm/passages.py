@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.common import documents
-from blotter.llm.postings import BLOCK_SCHEMA, blocks, bucket_count, place_mask, repeated_places
+from blotter.llm.postings import BLOCK_SCHEMA, blocks, bucket_count, place_mask, repeated_places, with_found
 from blotter.llm.rolling import text_chunks, window_hashes, word_hashes, word_spans
 
 WINDOW = 20
@@ -59,7 +59,7 @@ def _extended(buckets: int):
             parts = []
             for first, data, offsets in text_chunks(batch.column("text")):
                 starts, ends, words = word_spans(data, offsets)
-                anchored = np.concatenate(([0], np.cumsum(place_mask(batch.column("places").slice(first, len(offsets) - 1), words))))
+                anchored = np.concatenate(([0], np.cumsum(place_mask(batch.column("found").slice(first, len(offsets) - 1), words))))
                 hashes, rows, places = _windows(word_hashes(data, starts, ends, 33), words, WINDOW, 34)
                 at = words[rows] + places
                 chosen = anchored[at + PERIOD] > anchored[at]
@@ -74,7 +74,7 @@ def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, data, offsets in text_chunks(batch.column("text")):
             starts, ends, words = word_spans(data, offsets)
             # Each repeated window covers the words from its start on: +1 there, -1 behind it.
-            opened = place_mask(batch.column("places").slice(first, len(offsets) - 1), words).astype(np.int64)
+            opened = place_mask(batch.column("found").slice(first, len(offsets) - 1), words).astype(np.int64)
             closed = np.zeros_like(opened)
             closed[WINDOW:] = opened[:-WINDOW]
             kept = np.cumsum(opened - closed) == 0
@@ -101,14 +101,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     doc_id are returned whole.  Other columns are ignored.
     """
     buckets = bucket_count(docs)
-    # Both joins below read this one shuffle of the texts.
-    texts = docs.select("doc_id", "text").repartition("doc_id")
     known = docs.where("doc_id is not null").select("doc_id", "text")
     anchors = repeated_places(known.mapInArrow(_anchors(buckets), BLOCK_SCHEMA), buckets, keep_first=False)
-    anchored = texts.join(anchors, "doc_id").select("doc_id", "text", "places")
+    anchored = with_found(docs, anchors, "inner")
     later = repeated_places(anchored.mapInArrow(_extended(buckets), BLOCK_SCHEMA), buckets, keep_first=True)
-    return (texts.join(later, "doc_id", "left").select("doc_id", "text", "places")
-            .mapInArrow(_kept_words, "doc_id long, n_words long, n_removed long, text string"))
+    return with_found(docs, later, "left").mapInArrow(_kept_words, "doc_id long, n_words long, n_removed long, text string")
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # Bytes of text per bucket; about a million postings.
 BUCKET_TEXT = 16 << 20
 BLOCK_SCHEMA = "bucket int, known boolean, postings binary"
-PLACES_SCHEMA = "doc_id long, places binary"
+VALUES_SCHEMA = "bucket int, found binary"
 
 
 def bucket_count(docs: DataFrame) -> int:
@@ -68,14 +68,14 @@ def blocks(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: in
 def repeated_places(dealt: DataFrame, buckets: int, keep_first: bool) -> DataFrame:
     """Places whose hash occurs more than once (``keep_first``: but for its first occurrence).
 
-    Returns doc_id and ``places``, a list of packed place arrays, one row per document that has any.
+    Returns doc_id and ``found``, its packed places, one row per document that has any.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[bytes]] = {}
         for batch in batches:
             for bucket, known, block in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if known:
-                    yield _by_document(*unpack(block)[1:])
+                    yield deal_values(*unpack(block)[1:], buckets)
                 else:
                     held.setdefault(bucket, []).append(block)
         while held:
@@ -83,26 +83,61 @@ def repeated_places(dealt: DataFrame, buckets: int, keep_first: bool) -> DataFra
             order = np.lexsort((places, docs, keys))
             same = np.zeros(len(order) + 1, bool)
             same[1:-1] = keys[order][1:] == keys[order][:-1]
-            found = order[same[:-1] if keep_first else same[:-1] | same[1:]]
-            yield _by_document(docs[found], places[found])
+            found = np.sort(order[same[:-1] if keep_first else same[:-1] | same[1:]])
+            yield deal_values(docs[found], places[found], buckets)
 
-    found = dealt.repartition(buckets, "bucket").mapInArrow(find, PLACES_SCHEMA)
-    return found.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    return values_by_document(dealt.repartition(buckets, "bucket").mapInArrow(find, VALUES_SCHEMA), buckets, np.dtype("<i4"))
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order].astype("<i4")
-    first = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1]))) if len(docs) else np.zeros(0, np.int64)
-    offsets = np.concatenate((first, [len(docs)])).astype(np.int32) * 4
-    packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(places.tobytes())])
-    return pa.RecordBatch.from_arrays([pa.array(docs[first], pa.int64()), packed], ["doc_id", "places"])
+def deal_values(docs: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pack values found for documents into one row per bucket of documents."""
+    bucket = (docs.astype(np.uint64) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
+    return pa.RecordBatch.from_arrays(
+        [pa.array([int(bucket[part[0]]) for part in parts], pa.int32()),
+         pa.array([docs[part].astype("<i8").tobytes() + values[part].tobytes() for part in parts], pa.binary())],
+        ["bucket", "found"])
+
+
+def values_by_document(dealt: DataFrame, buckets: int, dtype: np.dtype) -> DataFrame:
+    """One row per document, doc_id and ``found``, from the rows of :func:`deal_values`."""
+    size = 8 + dtype.itemsize
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[bytes]] = {}
+        for batch in batches:
+            for bucket, block in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held.setdefault(bucket, []).append(block)
+        while held:
+            parts = held.popitem()[1]
+            docs = np.concatenate([np.frombuffer(x, "<i8", len(x) // size) for x in parts])
+            values = np.concatenate([np.frombuffer(x, dtype, len(x) // size, len(x) // size * 8) for x in parts])
+            order = np.argsort(docs, kind="stable")
+            docs, packed = docs[order], values[order].tobytes()
+            first = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1])))
+            ends = np.concatenate((first, [len(docs)])) * dtype.itemsize
+            offsets = pa.py_buffer(ends.astype(np.int64).tobytes())
+            found = pa.Array.from_buffers(pa.large_binary(), len(first), [None, offsets, pa.py_buffer(packed)])
+            yield pa.RecordBatch.from_arrays([pa.array(docs[first], pa.int64()), found.cast(pa.binary())], ["doc_id", "found"])
+
+    return dealt.repartition(buckets, "bucket").mapInArrow(gather, "doc_id long, found binary")
+
+
+def with_found(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """doc_id and text of ``docs`` with what was found for each document.
+
+    The key is never null, so inner and outer joins of the same ``docs`` share one shuffle of the texts.
+    """
+    keyed = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key"), "doc_id", "text")
+    return keyed.join(found.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key"), "found"), "key", how).select(
+        "doc_id", "text", "found")
 
 
-def place_mask(lists: pa.Array, begin: np.ndarray) -> np.ndarray:
+def place_mask(found: pa.Array, begin: np.ndarray) -> np.ndarray:
     """Mark the places of each row on one long array in which row ``i`` starts at ``begin[i]``."""
     mask = np.zeros(int(begin[-1]), bool)
-    for row, packed in enumerate(lists.to_pylist()):
-        for part in packed or ():
-            mask[np.frombuffer(part, "<i4") + begin[row]] = True
+    for row, packed in enumerate(found.to_pylist()):
+        if packed:
+            mask[np.frombuffer(packed, "<i4") + begin[row]] = True
     return mask

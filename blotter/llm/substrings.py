@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.common import documents
-from blotter.llm.postings import BLOCK_SCHEMA, blocks, bucket_count, place_mask, repeated_places
+from blotter.llm.postings import (BLOCK_SCHEMA, VALUES_SCHEMA, blocks, bucket_count, deal_values, place_mask, repeated_places, values_by_document,
+                                  with_found)
 from blotter.llm.rolling import CHUNK_BYTES, text_chunks, window_hashes
 from blotter.llm.suffixes import suffix_array
 
@@ -97,7 +98,7 @@ def _dealt_segments(buckets: int):
             ids = batch.column("doc_id").to_numpy()
             for first, data, offsets in text_chunks(batch.column("text")):
                 found = segments(data, offsets)
-                shared = place_mask(batch.column("places").slice(first, len(offsets) - 1), offsets)
+                shared = place_mask(batch.column("found").slice(first, len(offsets) - 1), offsets)
                 found = found[shared[found["piece"] + offsets[found["row"]]]]
                 if not len(found):
                     continue
@@ -198,14 +199,15 @@ def _repeated_windows(found: np.ndarray, data: np.ndarray) -> tuple[np.ndarray,
     return found["doc"][copy], ranges
 
 
-def _range_batch(docs: np.ndarray, ranges: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(docs, kind="stable")
-    parts = np.split(order, np.flatnonzero(np.diff(docs[order])) + 1) if len(order) else []
-    return pa.RecordBatch.from_arrays([pa.array([int(docs[p[0]]) for p in parts], pa.int64()),
-                                       pa.array([ranges[p].tobytes() for p in parts], pa.binary())], ["doc_id", "ranges"])
+def _ranges(buckets: int):
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, found in _find_ranges(batches):
+            yield deal_values(docs, found, buckets)
+    return ranges
 
 
-def _find_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Documents and ranges of repeated windows, from the segments of whole buckets."""
     held: dict[int, list[tuple[bytes, bytes]]] = {}
     for batch in batches:
         for bucket, known, fields, texts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -213,7 +215,7 @@ def _find_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found = np.frombuffer(fields, SEGMENT_FIELDS)
                 ranges = np.zeros(len(found), RANGE)
                 ranges["start"], ranges["stop"] = found["start"], found["start"] + found["length"] - WINDOW + 1
-                yield _range_batch(found["doc"], ranges)
+                yield found["doc"], ranges
             else:
                 held.setdefault(bucket, []).append((fields, texts))
     while held:
@@ -228,17 +230,17 @@ def _find_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = new_key[np.concatenate(([True], np.diff(size[new_key] // CHUNK_BYTES) > 0))]
         for part in np.split(order, cuts[1:]):
             text, _ = _gather(data, begin[part], found["length"][part].astype(np.int64))
-            yield _range_batch(*_repeated_windows(found[part], text))
+            yield _repeated_windows(found[part], text)
 
 
 def _kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lists = batch.column("ranges")
+        lists = batch.column("found")
         for first, data, offsets in text_chunks(batch.column("text")):
             depth = np.zeros(len(data) + 1, np.int32)
             for row, packed in enumerate(lists.slice(first, len(offsets) - 1).to_pylist()):
-                for part in packed or ():
-                    ranges = np.frombuffer(part, RANGE)
+                if packed:
+                    ranges = np.frombuffer(packed, RANGE)
                     np.add.at(depth, ranges["start"] + offsets[row], 1)
                     np.add.at(depth, ranges["stop"] + offsets[row] + WINDOW - 1, -1)
             gone = np.cumsum(depth)[:-1] > 0
@@ -263,16 +265,13 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     must hold the same text.  Rows without a doc_id are returned whole.  Other columns are ignored.
     """
     buckets = bucket_count(docs)
-    # Both joins below read this one shuffle of the texts.
-    texts = docs.select("doc_id", "text").repartition("doc_id")
     known = docs.where("doc_id is not null").select("doc_id", "text")
     shared = repeated_places(known.mapInArrow(_pieces(buckets), BLOCK_SCHEMA), buckets, keep_first=False)
-    dealt = texts.join(shared, "doc_id").select("doc_id", "text", "places").mapInArrow(
+    dealt = with_found(docs, shared, "inner").mapInArrow(
         _dealt_segments(buckets), "bucket int, known boolean, fields binary, texts binary")
-    ranges = (dealt.repartition(buckets, "bucket").mapInArrow(_find_ranges, "doc_id long, ranges binary")
-              .groupBy("doc_id").agg(F.collect_list("ranges").alias("ranges")))
-    return (texts.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges")
-            .mapInArrow(_kept_bytes, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    ranges = values_by_document(dealt.repartition(buckets, "bucket").mapInArrow(_ranges(buckets), VALUES_SCHEMA), buckets, RANGE)
+    return with_found(docs, ranges, "left").mapInArrow(
+        _kept_bytes, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:
