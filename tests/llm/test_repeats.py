@@ -67,7 +67,7 @@ def test_suffix_array_matches_sorting():
 
 def test_recurring_line_templates(spark):
     log = "2024-01-{0:02d} worker {0} finished the job in {1} ms"
-    texts = [f"Body number {'abcdefghijkl'[i]} speaks of its own things\n{log.format(i, 7 * i)}\nok" for i in range(12)]
+    texts = [f"This body is {'abcdefghijkl'[i]} and speaks of its own things\n{log.format(i, 7 * i)}\nok" for i in range(12)]
     texts += ["Own words only here\n\nand there", None, "", texts[0], texts[0]]
     got = rows_by_id(line_templates.drop_recurring_lines(frame(spark, texts, extra=True), min_texts=10, constant_share=0.5))
     # The first lines differ in one word only, so they follow one template as well.
