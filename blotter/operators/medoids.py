@@ -1,119 +1,111 @@
-"""k-medoids of planar points per group, costed over every point.
+"""k-medoids of planar points per group, over every point.
 
 Points are first reduced to distinct locations with their multiplicity, so a location holding
-a third of all rows becomes one weighted point.  A pool of candidate locations is drawn by a
-seeded hash (bounded size, broadcast).  Medoids are then chosen from the pool by greedy build
-and swap passes in which every cost is a distributed aggregation over all weighted points:
-each task scores its points against every candidate set in NumPy and Spark sums the partial
-costs.  No pairwise table of points is ever formed.
+a third of all rows becomes one weighted point.  Several starts are drawn from all locations, far
+ones more likely, and moved towards the medians of their clusters.  The locations next to the
+final centres are then compared by their exact cost.  Every step is a pass in which tasks return
+sums or their few nearest points; no pairwise table of points is ever formed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
-
-POOL_SIZE = 300
-
-
-def _costs(points: DataFrame, group: str, pools: dict, current: dict, mode: str) -> dict:
-    """Total weighted cost of candidate medoid sets per group.
-
-    ``mode == "add"``: sets are ``current + [c]`` for every pool candidate ``c``.
-    ``mode == "swap"``: sets are ``current`` with medoid ``m`` replaced by candidate ``c``.
-    Returns ``{group: {(m, c): cost}}`` (``m`` is -1 for additions).
-    """
-    pool_arr = {g: np.asarray(p, float) for g, p in pools.items()}
-    cur_arr = {g: np.asarray(current.get(g, []), float).reshape(-1, 2) for g in pools}
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
-        for pdf in batches:
-            for g, grp in pdf.groupby(group, sort=False):
-                if g not in pool_arr:
-                    continue
-                pts = grp[["x", "y"]].to_numpy(float)
-                w = grp["w"].to_numpy(float)
-                cand = pool_arr[g]
-                dc = np.sqrt(((pts[:, None, :] - cand[None, :, :]) ** 2).sum(-1))
-                cur = cur_arr[g]
-                if len(cur):
-                    dm = np.sqrt(((pts[:, None, :] - cur[None, :, :]) ** 2).sum(-1))
-                else:
-                    dm = np.full((len(pts), 0), np.inf)
-                rows = []
-                if mode == "add":
-                    best = dm.min(1) if dm.shape[1] else np.full(len(pts), np.inf)
-                    tot = (np.minimum(best[:, None], dc) * w[:, None]).sum(0)
-                    rows += [(-1, c, t) for c, t in enumerate(tot)]
-                else:
-                    for m in range(dm.shape[1]):
-                        rest = np.delete(dm, m, axis=1)
-                        best = rest.min(1) if rest.shape[1] else np.full(len(pts), np.inf)
-                        tot = (np.minimum(best[:, None], dc) * w[:, None]).sum(0)
-                        rows += [(m, c, t) for c, t in enumerate(tot)]
-                part = acc.setdefault(g, {})
-                for m, c, t in rows:
-                    part[(m, c)] = part.get((m, c), 0.0) + t
-        for g, part in acc.items():
-            yield pd.DataFrame({group: g, "m": [k[0] for k in part], "c": [k[1] for k in part],
-                                "cost": list(part.values())})
-
-    schema = f"{group} string, m int, c int, cost double"
-    rows = (points.mapInPandas(score, schema).groupBy(group, "m", "c").agg(F.sum("cost").alias("cost"))
-            .collect())
-    out: dict = {}
-    for r in rows:
-        out.setdefault(r[group], {})[(r["m"], r["c"])] = r["cost"]
-    return out
-
-
-def k_medoids(df: DataFrame, group: str, k: int = 3, seed: int = 42, pool_size: int = POOL_SIZE,
-              max_swaps: int = 10) -> DataFrame:
+
+from blotter.operators.partials import partial_results
+from blotter.session import cut_lineage
+
+STARTS = 16
+MOVES = 30
+# Locations compared around each centre, and starts that reach the comparison.
+NEAREST, FINALISTS = 6, 3
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Distance of every point to centres of any leading shape."""
+    return np.sqrt(((points.reshape(-1, *[1] * (centres.ndim - 1), 2) - centres) ** 2).sum(-1))
+
+
+def _draw(locations: DataFrame, starts: int, chosen: np.ndarray, seed: int) -> np.ndarray:
+    """One more location for every start, with odds of weight times distance to those chosen."""
+    def race(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        points = batch[["x", "y"]].to_numpy(float)
+        odds = np.repeat(batch["w"].to_numpy(float)[:, None], starts, axis=1)
+        if chosen.shape[1]:
+            odds = odds * _distances(points, chosen).min(axis=-1)
+        # The draw of a location depends on its coordinates only, not on how the table is split.
+        keys = pd.util.hash_pandas_object(batch[["x", "y"]], index=False).to_numpy(np.uint64)
+        mixed = (keys[:, None] ^ np.arange(1, starts + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * seed)) * np.uint64(0xD6E8FEB86659FD93)
+        uniform = ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(11)) / 2.0**53
+        with np.errstate(divide="ignore"):
+            arrival = -np.log1p(-uniform) / odds
+        first = arrival.argmin(axis=0)
+        return arrival[first, np.arange(starts)], points[first]
+
+    arrivals, points = zip(*partial_results(locations, race), strict=True)
+    return np.stack(points)[np.argmin(arrivals, axis=0), np.arange(starts)]
+
+
+def _move(locations: DataFrame, centres: np.ndarray, blur: float) -> tuple[np.ndarray, np.ndarray]:
+    """Centres one step closer to the medians of their clusters, and the cost before the step."""
+    def sums(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        points, w = batch[["x", "y"]].to_numpy(float), batch["w"].to_numpy(float)
+        distance = _distances(points, centres)
+        pull = (distance == distance.min(axis=-1, keepdims=True)) * w[:, None, None] / np.sqrt(distance**2 + blur**2)
+        moved = np.stack([pull.sum(axis=0), *(np.tensordot(points[:, i], pull, axes=(0, 0)) for i in (0, 1))])
+        return moved, w @ distance.min(axis=-1)
+
+    moved, cost = (sum(x) for x in zip(*partial_results(locations, sums), strict=True))
+    weight = np.maximum(moved[0], 1e-300)
+    return np.where((moved[0] > 0)[..., None], np.stack([moved[1] / weight, moved[2] / weight], axis=-1), centres), cost
+
+
+def _nearest(locations: DataFrame, centres: np.ndarray) -> list[np.ndarray]:
+    """The NEAREST locations to each of a few centres."""
+    def top(batch: pd.DataFrame) -> list[np.ndarray]:
+        points = batch[["x", "y"]].to_numpy(float)
+        return [points[np.argsort(d, kind="stable")[:NEAREST]] for d in _distances(points, centres).T]
+
+    found = [np.unique(np.concatenate(parts), axis=0) for parts in zip(*partial_results(locations, top), strict=True)]
+    return [p[np.argsort(_distances(p, c[None])[:, 0], kind="stable")[:NEAREST]] for p, c in zip(found, centres, strict=True)]
+
+
+def _best_set(locations: DataFrame, options: list[np.ndarray]) -> np.ndarray:
+    """The set of locations with the least total distance from every point to its nearest member."""
+    sets = np.array([s for s in options if len(np.unique(s, axis=0)) == len(s)])
+
+    def cost(batch: pd.DataFrame) -> np.ndarray:
+        points, w = batch[["x", "y"]].to_numpy(float), batch["w"].to_numpy(float)
+        used, index = np.unique(sets.reshape(-1, 2), axis=0, return_inverse=True)
+        distance, index = _distances(points, used), index.reshape(sets.shape[:2])
+        return np.array([w @ distance[:, members].min(axis=1) for members in index])
+
+    return sets[np.argmin(sum(partial_results(locations, cost)))]
+
+
+def k_medoids(df: DataFrame, group: str, k: int = 3, seed: int = 42, starts: int = STARTS) -> DataFrame:
     """``group, medoid_no, x, y``: ``k`` medoids per group of points ``(x, y)`` under Euclidean
     distance, numbered by x then y.  Groups with fewer than ``k`` distinct points are skipped."""
-    pts = (df.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-           .groupBy(group, "x", "y").agg(F.count(F.lit(1)).cast("double").alias("w")))
-    rank = Window.partitionBy(group).orderBy("h")
-    pool_rows = (pts.withColumn("h", F.xxhash64(F.lit(seed), "x", "y"))
-                 .withColumn("r", F.row_number().over(rank)).where(F.col("r") <= pool_size)
-                 .select(group, "x", "y").collect())
-    pools: dict = {}
-    for r in pool_rows:
-        pools.setdefault(r[group], []).append((r["x"], r["y"]))
-    pools = {g: sorted(p) for g, p in pools.items() if len(p) >= k}
-    if not pools:
-        return df.sparkSession.createDataFrame([], f"{group} string, medoid_no int, x double, y double")
-    chosen: dict = {g: [] for g in pools}
-    chosen_idx: dict = {g: [] for g in pools}
-    for _ in range(k):
-        costs = _costs(pts, group, pools, chosen, "add")
-        for g, table in costs.items():
-            best = min((cost, c) for (m, c), cost in table.items() if c not in chosen_idx[g])
-            chosen_idx[g].append(best[1])
-            chosen[g].append(pools[g][best[1]])
-    for _ in range(max_swaps):
-        base = _costs(pts, group, pools, {g: chosen[g][:-1] for g in pools}, "add")
-        current_cost = {g: base[g][(-1, chosen_idx[g][-1])] for g in base}
-        swaps = _costs(pts, group, pools, chosen, "swap")
-        improved = False
-        for g, table in swaps.items():
-            options = [(cost, m, c) for (m, c), cost in table.items() if c not in chosen_idx[g]]
-            if not options:
-                continue
-            cost, m, c = min(options)
-            if cost < current_cost[g] * (1 - 1e-12):
-                chosen_idx[g][m] = c
-                chosen[g][m] = pools[g][c]
-                improved = True
-        if not improved:
-            break
-    rows = [(g, i + 1, float(x), float(y)) for g, meds in chosen.items() for i, (x, y) in enumerate(sorted(meds))]
+    every = cut_lineage(df.where(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col(group).isNotNull())
+                        .groupBy(group, "x", "y").agg(F.count(F.lit(1)).cast("double").alias("w")), "locations")
+    rows = []
+    for name in sorted(r[0] for r in every.groupBy(group).count().where(F.col("count") >= k).collect()):
+        locations = every.where(F.col(group) == name).select("x", "y", "w")
+        centres = np.zeros((starts, 0, 2))
+        for turn in range(k):
+            centres = np.concatenate((centres, _draw(locations, starts, centres, seed + turn)[:, None]), axis=1)
+        for turn in range(MOVES):
+            # The blur keeps centres from sticking to the location they start on.
+            centres, cost = _move(locations, centres, 0.02 * 0.7**turn)
+        options = []
+        for start in np.argsort(cost)[:FINALISTS]:
+            options += [np.array(s) for s in itertools.product(*_nearest(locations, centres[start]))]
+        best = _best_set(locations, options)
+        rows += [(name, i + 1, float(x), float(y)) for i, (x, y) in enumerate(sorted(map(tuple, best)))]
     return df.sparkSession.createDataFrame(rows, f"{group} string, medoid_no int, x double, y double")
 
 

@@ -10,6 +10,7 @@ from blotter.operators.medoids import k_medoids
 from blotter.plans.common import with_time
 from blotter.plans.mapping import in_map
 from blotter.plans.violence import violent_reports
+from blotter.session import cut_lineage
 from blotter.sources.tables import offense_groups, reports
 
 # The zoomed city window in which density grids are shown: longitude and latitude bounds.
@@ -62,7 +63,8 @@ def faceted_density(spark: SparkSession, data_dir: str, facet: str = "category",
 def density_hotspots(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
     """Each returned density cell in one of ten equal-width bands between the smallest and
     largest density; band 10 marks the hotspots."""
-    grid = density_grid(spark, data_dir)
+    # Bounds and bands must come from the same sums, so the grid is computed once.
+    grid = cut_lineage(density_grid(spark, data_dir), "density")
     lo, hi = grid.agg(F.min("density"), F.max("density")).first()
     if lo is None:
         return grid.select("i", "j", "gx", "gy", F.lit(1).alias("band"))

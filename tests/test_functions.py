@@ -9,7 +9,7 @@ from blotter.functions.calendar import (day_decade, day_part, parse_wallclock, r
 
 def test_parse_wallclock_strict(spark):
     texts = ["2015-05-13 11:59:59", "not a date", "", None, "2011-02-30 10:15:00", "2012-07-04 25:10:00",
-             "2008-06-11T09:30:00", "2016-02-29 00:00:60", "2015-4-28 23:02:00", "2015-05-13 12:00:00 "]
+             "2008-06-11T09:30:00", "2016-02-29 00:00:60", "2015-4-28 23:02:00", "2015-05-13 12:00:00 ", "2015-05-13 12:00:00\n"]
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     got = [r[0] for r in df.select(parse_wallclock("d")).collect()]
     assert got[0] == datetime.datetime(2015, 5, 13, 11, 59, 59)

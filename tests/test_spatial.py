@@ -45,7 +45,7 @@ def test_k_medoids_near_optimal(spark):
     pts = np.vstack([c + rng.normal(0, 0.9, (22, 2)) for c in centres])
     pts = np.vstack([pts, np.repeat(pts[:1], 30, axis=0)])
     df = spark.createDataFrame([("g", float(a), float(b)) for a, b in pts], "g string, x double, y double")
-    med = k_medoids(df, "g", 3, pool_size=1000).collect()
+    med = k_medoids(df, "g", 3).collect()
     chosen = np.array([[r["x"], r["y"]] for r in med])
     uniq = np.unique(pts, axis=0)
     assert len(np.unique(chosen, axis=0)) == 3
