@@ -1,9 +1,10 @@
 """Drop lines that follow a template recurring across documents.
 
 A fixed-depth tree sorts lines by their number of words and their first words, with every word that
-holds a digit as a variable.  Inside a leaf, words that few documents have at their place become
-variables too.  What remains is the line's template.  Lines whose template many different texts share
-are boilerplate: licence notes, menus, log lines, page footers.
+holds a digit as a variable.  Inside a leaf, the words of a line that most texts have at their place
+form its template, and the others are variables.  Words are only ranked against each other, so a field with a
+hundred values stays a variable however often each value occurs.  Lines whose template many
+different texts share are boilerplate: licence notes, menus, log lines, page footers.
 """
 
 from __future__ import annotations
@@ -46,15 +47,18 @@ def recurring_lines(docs: DataFrame, keys: DataFrame, min_texts: int, constant_s
     wanted = samples.groupBy("at.doc_id", "at.text_key").agg(F.collect_list(F.struct("at.line_no", *LINE, "texts")).alias("wanted"))
     found = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(wanted, ["doc_id", "text_key"])
              .select(F.split(F.regexp_replace("text", NUMBERED_WORD, VARIABLE), "\n").alias("lines"), F.explode("wanted").alias("w")))
-    words = cut_lineage(found.select("w.leaf", "w.line_key", "w.texts", F.posexplode(
-        F.regexp_extract_all(F.col("lines")[F.col("w.line_no")], F.lit(WORD), F.lit(0))).alias("at", "word")).distinct(), "line-words")
+    split = found.select("w.leaf", "w.line_key", "w.texts", F.regexp_extract_all(
+        F.col("lines")[F.col("w.line_no")], F.lit(WORD), F.lit(0)).alias("words"))
+    words = cut_lineage(split.select(*LINE, "texts", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
+                        .distinct(), "line-words")
 
     place = [LEAF, "at", "word"]
-    constant = words.groupBy(*place).agg(F.sum("texts").alias("n")).where((F.col("n") >= min_texts) & (F.col("word") != VARIABLE))
-    fields = words.join(constant.select(*place, F.lit(True).alias("constant")), place, "left")
-    templates = fields.groupBy(*LINE).agg(
-        F.xxhash64(F.sort_array(F.collect_list(F.when(F.col("constant"), F.struct("at", "word"))))).alias("template"),
-        F.avg(F.coalesce("constant", F.lit(False)).cast("double")).alias("share")).where(F.col("share") >= constant_share)
+    # A word that too few texts have at its place can't be in a template that enough of them share.
+    common = words.where(F.col("word") != VARIABLE).groupBy(*place).agg(F.sum("texts").alias("n")).where(F.col("n") >= min_texts)
+    needed = F.ceil(F.col("n_words") * F.lit(constant_share)).cast("int")
+    templates = (words.join(common, place).groupBy(*LINE, "n_words")
+                 .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("rank"), "at", "word"))).alias("ranked"))
+                 .where(F.size("ranked") >= needed).withColumn("template", F.xxhash64(F.slice("ranked", 1, needed))))
     templates = cut_lineage(templates.select(*LINE, "template"), "templates")
     recurring = _shared(busy.join(templates, LINE), [LEAF, "template"], min_texts)
     return templates.join(recurring, [LEAF, "template"], "left_semi").select(*LINE)
@@ -63,7 +67,7 @@ def recurring_lines(docs: DataFrame, keys: DataFrame, min_texts: int, constant_s
 def drop_recurring_lines(docs: DataFrame, min_texts: int = 10, constant_share: float = 0.5) -> DataFrame:
     """Texts without the lines whose template at least ``min_texts`` different texts share.
 
-    At least ``constant_share`` of a template's words must be constant.  Copies of a whole text count
+    A template holds ``constant_share`` of a line's words, those that most texts have there.  Copies of a whole text count
     once, so a document is not emptied because it was copied.  Returns doc_id, n_lines, n_removed
     and text (the remaining lines), one row per input row.  Lines of fewer than three words always
     stay.  Null texts stay null and have no lines.  Other columns are ignored.

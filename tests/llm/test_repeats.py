@@ -77,3 +77,11 @@ def test_recurring_line_templates(spark):
     copied = rows_by_id(line_templates.drop_recurring_lines(frame(spark, [texts[0]] * 12)))
     assert {r[1] for r in copied.values()} == {0}
     assert line_templates.drop_recurring_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("size", [500, 5000])
+def test_frequent_field_values_stay_variables(spark, size):
+    texts = [f"This page was edited by name{'abcdefghij'[i % 10]}{'abcdefghij'[i // 10 % 10]} in "
+             f"city{'abcdefghij'[i * 7 // 100 % 10]}{'abcdefghij'[i * 3 % 10]}\nown{i} words" for i in range(size)]
+    got = line_templates.drop_recurring_lines(frame(spark, texts))
+    assert got.where("n_removed != 1").count() == 0
