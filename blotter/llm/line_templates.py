@@ -5,6 +5,7 @@ holds a digit as a variable.  Inside a leaf, the words of a line that most texts
 form its template, and the others are variables.  Words are only ranked against each other, so a field with a
 hundred values stays a variable however often each value occurs.  Lines whose template many
 different texts share are boilerplate: licence notes, menus, log lines, page footers.
+So are lines without a template, too short or mostly numbers, that recur word for word.
 """
 
 from __future__ import annotations
@@ -22,14 +23,21 @@ LEADING_WORDS = 3
 LEAF, LINE = "leaf", ["leaf", "line_key"]
 
 
-def line_keys(docs: DataFrame) -> DataFrame:
-    """Every line with at least LEADING_WORDS words: doc_id, text_key, line_no, leaf and line_key."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                        F.posexplode_outer(F.split(F.regexp_replace("text", NUMBERED_WORD, VARIABLE), "\n")).alias("line_no", "line"))
-    words = lines.withColumn("words", F.regexp_extract_all("line", F.lit(WORD), F.lit(0)))
-    return words.where(F.size("words") >= LEADING_WORDS).select(
+def line_keys(docs: DataFrame, constant_share: float) -> DataFrame:
+    """Every line with a word: doc_id, text_key, line_no, leaf, line_key and literal.
+
+    ``literal`` lines have fewer than LEADING_WORDS words or too few without a digit for a template; their key
+    is that of their original words.  The key of the others leaves numbers open.
+    """
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.arrays_zip(
+        F.split("text", "\n").alias("line"), F.split(F.regexp_replace("text", NUMBERED_WORD, VARIABLE), "\n").alias("open"))).alias("line_no", "l"))
+    words = lines.where(F.col("l.line").rlike(WORD)).withColumn("words", F.regexp_extract_all("l.open", F.lit(WORD), F.lit(0)))
+    constants = F.size(F.filter("words", lambda w: w != VARIABLE))
+    literal = (F.size("words") < LEADING_WORDS) | (constants < F.ceil(F.size("words") * F.lit(constant_share)))
+    return words.withColumn("literal", literal).select(
         "doc_id", "text_key", "line_no", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
-        F.xxhash64("words").alias("line_key"))
+        F.when(F.col("literal"), F.xxhash64(F.regexp_extract_all("l.line", F.lit(WORD), F.lit(0))))
+        .otherwise(F.xxhash64("words")).alias("line_key"), "literal")
 
 
 def _shared(keys: DataFrame, by: list[str], min_texts: int) -> DataFrame:
@@ -39,8 +47,9 @@ def _shared(keys: DataFrame, by: list[str], min_texts: int) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame, keys: DataFrame, min_texts: int, constant_share: float) -> DataFrame:
-    """Leaf and line_key of every line whose template recurs in ``min_texts`` different texts."""
-    busy = keys.join(_shared(keys, [LEAF], min_texts).select(LEAF), LEAF)
+    """Leaf and line_key of every line that recurs in ``min_texts`` different texts, by template or word for word."""
+    literal, open_ones = keys.where("literal"), keys.where("not literal")
+    busy = open_ones.join(_shared(open_ones, [LEAF], min_texts).select(LEAF), LEAF)
     # One occurrence stands for all equal lines, so a line in a third of all documents is one row from here on.
     counts = _shared(busy, LINE, 1)
     samples = busy.groupBy(*LINE).agg(F.min(F.struct("doc_id", "text_key", "line_no")).alias("at")).join(counts, LINE)
@@ -61,7 +70,8 @@ def recurring_lines(docs: DataFrame, keys: DataFrame, min_texts: int, constant_s
                  .where(F.size("ranked") >= needed).withColumn("template", F.xxhash64(F.slice("ranked", 1, needed))))
     templates = cut_lineage(templates.select(*LINE, "template"), "templates")
     recurring = _shared(busy.join(templates, LINE), [LEAF, "template"], min_texts)
-    return templates.join(recurring, [LEAF, "template"], "left_semi").select(*LINE)
+    return templates.join(recurring, [LEAF, "template"], "left_semi").select(*LINE).unionAll(
+        _shared(literal, LINE, min_texts).select(*LINE))
 
 
 def drop_recurring_lines(docs: DataFrame, min_texts: int = 10, constant_share: float = 0.5) -> DataFrame:
@@ -69,10 +79,10 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = 10, constant_share: f
 
     A template holds ``constant_share`` of a line's words, those that most texts have there.  Copies of a whole text count
     once, so a document is not emptied because it was copied.  Returns doc_id, n_lines, n_removed
-    and text (the remaining lines), one row per input row.  Lines of fewer than three words always
-    stay.  Null texts stay null and have no lines.  Other columns are ignored.
+    and text (the remaining lines), one row per input row.  Lines without a template go if ``min_texts``
+    different texts hold them word for word; blank lines stay.  Null texts stay null and have no lines.  Other columns are ignored.
     """
-    keys = cut_lineage(line_keys(docs), "lines")
+    keys = cut_lineage(line_keys(docs, constant_share), "lines")
     recurring = recurring_lines(docs, keys, min_texts, constant_share)
     dropped = (keys.join(recurring, LINE, "left_semi").groupBy("doc_id", "text_key")
                .agg(F.collect_set("line_no").alias("dropped"))

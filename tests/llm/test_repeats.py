@@ -71,7 +71,7 @@ def test_recurring_line_templates(spark):
     texts += ["Own words only here\n\nand there", None, "", texts[0], texts[0]]
     got = rows_by_id(line_templates.drop_recurring_lines(frame(spark, texts, extra=True), min_texts=10, constant_share=0.5))
     # The first lines differ in one word only, so they follow one template as well.
-    assert all(got[i] == (3, 2, "ok") for i in (*range(12), 15, 16))
+    assert all(got[i] == (3, 3, "") for i in (*range(12), 15, 16))
     assert got[12] == (3, 0, texts[12]) and got[13] == (0, 0, None) and got[14] == (1, 0, "")
     # Copies of one text are no recurrence.
     copied = rows_by_id(line_templates.drop_recurring_lines(frame(spark, [texts[0]] * 12)))
@@ -85,3 +85,10 @@ def test_frequent_field_values_stay_variables(spark, size):
              f"city{'abcdefghij'[i * 7 // 100 % 10]}{'abcdefghij'[i * 3 % 10]}\nown{i} words" for i in range(size)]
     got = line_templates.drop_recurring_lines(frame(spark, texts))
     assert got.where("n_removed != 1").count() == 0
+
+
+def test_short_and_numeric_lines_recur_word_for_word(spark):
+    footer = "Tel 555 0100 200 300"  # made up for the test
+    texts = [f"own{i} words{i}\n\nLog in\n{footer}\nTel 555 0100 200 {i}" for i in range(12)]
+    got = rows_by_id(line_templates.drop_recurring_lines(frame(spark, texts)))
+    assert got == {i: (5, 2, f"own{i} words{i}\n\nTel 555 0100 200 {i}") for i in range(12)}
