@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.session import cut_lineage
 from blotter.sources.tables import read_table
 
 # One run of blank characters: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -30,3 +31,21 @@ def ascii_lower(text: Column) -> Column:
 def uniform(key: Column, seed: int) -> Column:
     """A repeatable number in [0, 1) for each key."""
     return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+
+
+def stand_in_id(text: Column) -> Column:
+    """``doc_id``, or for rows without one a number made from ``text``.
+
+    Equal texts get equal numbers.  They lie above common ids, so that a document with an id of its own comes first.
+    """
+    return F.coalesce("doc_id", F.xxhash64(text).bitwiseAND((1 << 61) - 1) + F.lit(1 << 62))
+
+
+def keep_documents(docs: DataFrame, kept: DataFrame, text: Column) -> DataFrame:
+    """The rows of ``docs`` whose :func:`stand_in_id` is the ``doc_id`` of a row of ``kept``; of
+    rows without an id and with equal ``text`` only one."""
+    kept = cut_lineage(kept.select("doc_id").distinct(), "kept")
+    unnamed = docs.where("doc_id is null").select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), stand_in_id(text).alias("doc_id"))
+    unnamed = unnamed.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).unionAll(
+        unnamed.select(*[F.col("doc")[c].alias(c) for c in docs.columns]))

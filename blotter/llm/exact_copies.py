@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.common import BLANKS, documents
+from blotter.llm.common import BLANKS, documents, keep_documents, stand_in_id
 
 SALTS = 16
 
@@ -54,9 +54,13 @@ def exact_copy_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """``docs`` with only the first document (smallest doc_id) of every distinct text."""
-    kept = text_winners(docs, salts).select(F.col("keep_id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with only the first document (smallest doc_id) of every distinct text.
+
+    A document without a doc_id stays if no other one stands for its text.
+    """
+    text = normalised_text(F.col("text"))
+    winners = text_winners(docs.select(stand_in_id(text).alias("doc_id"), "text"), salts)
+    return keep_documents(docs, winners.select(F.col("keep_id").alias("doc_id")), text)
 
 
 def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,9 @@ def recurring_lines(docs: DataFrame, keys: DataFrame, min_texts: int, constant_s
     counts = _shared(busy, LINE, 1)
     samples = busy.groupBy(*LINE).agg(F.min(F.struct("doc_id", "text_key", "line_no")).alias("at")).join(counts, LINE)
     wanted = samples.groupBy("at.doc_id", "at.text_key").agg(F.collect_list(F.struct("at.line_no", *LINE, "texts")).alias("wanted"))
-    found = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(wanted, ["doc_id", "text_key"])
+    wanted = wanted.select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), "wanted")
+    same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text"))
+    found = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(wanted, same)
              .select(F.split(F.regexp_replace("text", NUMBERED_WORD, VARIABLE), "\n").alias("lines"), F.explode("wanted").alias("w")))
     split = found.select("w.leaf", "w.line_key", "w.texts", F.regexp_extract_all(
         F.col("lines")[F.col("w.line_no")], F.lit(WORD), F.lit(0)).alias("words"))

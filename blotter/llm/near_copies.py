@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.common import documents
+from blotter.llm.common import documents, keep_documents, stand_in_id
 from blotter.llm.components import connected_components
 from blotter.llm.rolling import ASCII_LOWER, mix, row_windows, text_chunks
 from blotter.session import cut_lineage
@@ -205,9 +205,13 @@ def near_copy_components(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """``docs`` with one document, the one with the smallest doc_id, of each group of near copies."""
-    kept = near_copy_components(docs, percent).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with one document, the one with the smallest doc_id, of each group of near copies.
+
+    Documents without a doc_id are compared as well, and stay if no other one stands for them.
+    """
+    text = F.coalesce("text", F.lit(""))
+    named = docs.select(stand_in_id(text).alias("doc_id"), "text")
+    return keep_documents(docs, near_copy_components(named, percent).where("kept"), text)
 
 
 def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:

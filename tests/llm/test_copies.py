@@ -92,3 +92,12 @@ def test_components_of_chains_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 105), (105, 103), (7, 7), (None, 3)]
     got = rows_by_id(connected_components(spark.createDataFrame(links, "a long, b long")))
     assert got == {**{i: (0,) for i in range(41)}, **{i: (100,) for i in (100, 103, 105)}}
+
+
+@pytest.mark.parametrize("drop", [exact_copies.drop_exact_copies, near_copies.drop_near_copies])
+def test_documents_without_ids_stay_once(spark, drop):
+    one, two, three = (prose(i, 40) for i in (70, 71, 72))
+    docs = frame(spark, [one, one, two, two, three], ids=[None, 3, None, None, 5], extra=True)
+    kept = drop(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted([("3", one), ("None", two), ("5", three)])

@@ -92,3 +92,9 @@ def test_short_and_numeric_lines_recur_word_for_word(spark):
     texts = [f"own{i} words{i}\n\nLog in\n{footer}\nTel 555 0100 200 {i}" for i in range(12)]
     got = rows_by_id(line_templates.drop_recurring_lines(frame(spark, texts)))
     assert got == {i: (5, 2, f"own{i} words{i}\n\nTel 555 0100 200 {i}") for i in range(12)}
+
+
+def test_a_row_without_id_keeps_no_recurring_line(spark):
+    texts = [f"All rights reserved by the owner\nown{i} words{i}" for i in range(12)]
+    got = line_templates.drop_recurring_lines(frame(spark, texts, ids=[None, *range(1, 12)])).collect()
+    assert [r.n_removed for r in got] == [1] * 12
