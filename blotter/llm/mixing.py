@@ -50,26 +50,34 @@ def mixing_units(docs: DataFrame, topic: Column | None = None) -> DataFrame:
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_tokens"))
 
 
-def tempered_targets(cells: DataFrame, margin: str, exponent: float) -> DataFrame:
-    """Target shares of one margin: its token shares to the power ``exponent``, scaled to sum to one.
+def tempered_rates(cells: DataFrame, exponent: float) -> DataFrame:
+    """Cells with the ``rate`` that brings each to its token share to the power ``exponent``, scaled to sum to one.
 
-    An exponent of one keeps the corpus as it is, zero weighs all groups alike.
+    An exponent of one keeps the corpus as it is, zero weighs all cells alike.
     """
-    totals = cells.groupBy(margin).agg(F.sum("n_tokens").alias("n")).where("n > 0")
-    raised = totals.select(margin, F.pow(F.col("n").cast("double"), F.lit(exponent)).alias("target"))
-    total = raised.agg(F.sum("target")).first()[0]
-    return raised.withColumn("target", F.col("target") / F.lit(total))
+    raised = F.pow(F.col("n_tokens").cast("double"), F.lit(exponent))
+    total, weight = cells.agg(F.sum("n_tokens"), F.sum(raised)).first()
+    return cells.withColumn("rate", raised / F.col("n_tokens") * F.lit(float(total or 0) / (weight or 1.0)))
+
+
+def margin_targets(rated: DataFrame) -> dict[str, DataFrame]:
+    """The shares that cells with a ``rate`` give to the groups of each margin; they never contradict each other."""
+    total = rated.agg(F.sum("n_tokens")).first()[0] or 1
+    return {m: cut_lineage(rated.groupBy(m).agg((F.sum(F.col("rate") * F.col("n_tokens")) / F.lit(float(total))).alias("target")),
+                           "targets") for m in MARGINS}
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-6, max_sweeps: int = 300) -> DataFrame:
     """Cells with ``rate``, the factor that brings their tokens to the targets of every margin.
 
+    Raking starts from the ``rate`` that the cells have, or from one.
+
     ``targets`` holds for each margin the share of all tokens that each of its groups should get.
     Groups without a target get rate 0.  Raises if the targets contradict each other, so that
     no rates within ``tolerance`` are found.
     """
     total = cells.agg(F.sum("n_tokens")).first()[0] or 0
-    state = cells.withColumn("rate", F.lit(1.0))
+    state = cells if "rate" in cells.columns else cells.withColumn("rate", F.lit(1.0))
     if not total:
         return state
     for _ in range(max_sweeps):
@@ -103,7 +111,7 @@ def mix_to_targets(docs: DataFrame, exponent: float = 0.7, size: float = 1.0, se
     """Draw documents so that sources, languages and topics get their target share of the tokens.
 
     ``size`` is the expected number of tokens drawn, as a share of those in ``docs``; ``targets``
-    (margin name to a table of group and ``target`` share) default to tempered shares.  Returns
+    (margin name to a table of group and ``target`` share) default to the sums of the tempered cells.  Returns
     doc (the input row), source, language, topic, n_tokens, rate (expected copies) and copies
     (drawn, at least one).  The draw depends on doc_id and seed only.  Documents without words
     carry no weight and are left out.  Rows that repeat a doc_id are drawn together.  An empty
@@ -112,7 +120,9 @@ def mix_to_targets(docs: DataFrame, exponent: float = 0.7, size: float = 1.0, se
     units = mixing_units(docs, topic)
     cells = cut_lineage(units.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0"), "cells")
     if targets is None:
-        targets = {m: cut_lineage(tempered_targets(cells, m, exponent), "targets") for m in MARGINS}
+        # The tempered cells meet these targets, so raking ends at once even if few documents link the groups.
+        cells = tempered_rates(cells, exponent)
+        targets = margin_targets(cells)
     rates = rake(cells, targets).select(*MARGINS, (F.col("rate") * F.lit(size)).alias("rate"))
     drawn = units.where("n_tokens > 0").join(rates, list(MARGINS))
     whole = F.floor("rate")

@@ -36,6 +36,16 @@ def test_contradicting_targets_raise(spark):
         mixing.rake(cells, targets, max_sweeps=3)
 
 
+@pytest.mark.parametrize("strays", [0, 1])
+def test_default_targets_agree_for_a_language_with_its_own_source(spark, strays):
+    rows = [(i, prose(i, 20), "y" if i % 5 == 0 or i <= strays else "x", ("b", "a1", "a1", "a2", "a2")[i % 5], 0) for i in range(1000)]
+    drawn = mixing.mix_to_targets(spark.createDataFrame(rows, SCHEMA))
+    got = dict(drawn.groupBy("language").agg(F.sum(F.col("copies") * F.col("n_tokens")) / 20000).collect())
+    sizes = {"b": 200, "a1": 400 - strays, "a2": 400, "stray": strays}
+    want = (sizes["b"] ** 0.7 + sizes["stray"] ** 0.7) / sum(n ** 0.7 for n in sizes.values())
+    assert got["y"] == pytest.approx(want, abs=0.04) and got["x"] == pytest.approx(1 - want, abs=0.04)
+
+
 def test_odd_rows(spark):
     drawn = mixing.draw_documents(frame(spark, odd_texts(), extra=True), size=50.0)
     assert {r.doc_id for r in drawn.collect()} == set(range(17)) - {4, 5, 6, 16}
