@@ -26,10 +26,10 @@ from blotter.llm.rolling import ASCII_LOWER, mix, row_windows, text_chunks
 from blotter.session import cut_lineage
 
 SHINGLE_WORDS = 5
-# A pair of similarity 0.85 misses all 24 bands of 6 samples once in 80,000 times.
-BANDS, BAND_ROWS = 24, 6
+# A pair of similarity 0.80 misses all 38 bands of 6 samples once in 100,000 times.
+BANDS, BAND_ROWS = 38, 6
 SKETCH_BITS = 512
-# Sketches of linked pairs estimate at least this much, five standard deviations below 0.85.
+# Sketches of linked pairs estimate at least this much, five standard deviations below 0.80.
 SKETCH_SLACK = 0.15
 # Clusters with more shingles are compared in pairs of blocks of this size.
 BLOCK_SHINGLES = 1_000_000

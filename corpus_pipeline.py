@@ -30,8 +30,8 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return drop_near_copies(docs)
+    """One document of each group of near copies, which share at least 80 percent of their shingles."""
+    return drop_near_copies(docs, percent=80)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from blotter.llm import mixing
+from blotter.llm import mixing, near_copies
 from tests.llm.texts import SCHEMA, frame, odd_texts, prose
 
 
@@ -67,3 +67,14 @@ def test_pipeline_stages(spark, tmp_path):
     assert kept[2] == kept[1] - {13, 15}
     assert kept[3] == kept[2] - {2}
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} <= kept[3]
+
+
+def test_pipeline_drops_copies_of_80_percent(spark, tmp_path):
+    base = prose(90, 204, 100_000).split()
+    texts = [" ".join(base), " ".join([*base[:-20], *prose(91, 20, 100_000).split()])]  # 180 of 220 shingles in common
+    kept = corpus_pipeline.without_near_copies(spark, frame(spark, texts), str(tmp_path))
+    assert [r.doc_id for r in kept.collect()] == [0]
+
+
+def test_bands_rarely_miss_a_pair_of_80_percent():
+    assert (1 - 0.8 ** near_copies.BAND_ROWS) ** near_copies.BANDS < 1 / 80_000
