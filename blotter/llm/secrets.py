@@ -1,6 +1,7 @@
 """Find credentials in documents and drop false alarms with a random forest.
 
-Candidates are long words that mix in digits.  The forest judges each by its length, the changes between
+Candidates are long runs of key characters that mix in digits, and whatever is assigned to a credential's
+name, be it short or without a digit.  The forest judges each by its length, the changes between
 letters, digits and signs along it, the part that everyday word pieces cover, whether it looks
 like a path, and the words around it.  It is trained on labelled findings.
 """
@@ -20,7 +21,16 @@ MIN_LENGTH = 16
 # Everyday word pieces; what they cover of a candidate speaks against a random key.
 WORD_PIECES = ("the", "ing", "tion", "and", "ent", "ment", "ver", "der", "ein", "ich", "que", "est", "are", "con",
                "com", "www", "http", "html", "page", "file", "user", "test", "data", "index", "image")
-CREDENTIAL_NAMES = r"(?i)(?:token|secret|passw(?:or)?d|api_?key|access_?key|credential|auth)"
+# Authors and secretaries are none.
+CREDENTIAL_NAMES = r"(?i)(?:token|secret(?!ar)|passw(?:or)?d|api_?key|access_?key|credential|auth(?!or(?!i)))"
+# A credential's name up to the value: the rest of the name, quotes, a sign and an opening quote.
+NAME_END = r"[A-Za-z0-9_\-]*[\"'`\]]*"
+ASSIGNMENT = CREDENTIAL_NAMES + NAME_END + r"\s*[=:]+>?\s*(?:(?:Bearer|Basic)\s+)?[\"'`]?"
+# A quoted value ends with a quote, another one also where the next field begins.  The scheme of an
+# authorization is no value.
+ASSIGNED = ASSIGNMENT + r"(?!(?<=authorization[\"'`:=\s]{1,6})(?:Bearer|Basic)$)((?:(?<=[\"'`])[^\s\"'`]+|[^\s\"'`,;&<>(){}\[\]=:]+[^\s\"'`,;&<>(){}\[\]]*))"
+# The end of the words ahead, if a credential's name there still waits for its value.
+WAITING = "(" + CREDENTIAL_NAMES + NAME_END + r"\s*(?:[=:]+>?\s*(?:Bearer|Basic)?)?)$"
 HARMLESS_NAMES = r"(?i)(?:example|sample|test|dummy|uuid|sha\d*|md5|commit|phone|card|order|invoice)"
 FEATURES = ("length", "transitions", "digit_share", "upper_share", "distinct_share", "dictionary_share", "path_signs",
             "quoted", "assigned", "credential_near", "harmless_near")
@@ -29,22 +39,39 @@ SAMPLE_PER_CLASS = 20_000
 
 
 def candidates(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Long words with a digit: doc_id, word_no, word, candidate (without quotes and marks), before and after.
+    """Possible secrets: doc_id, word_no, word, candidate (without quotes and marks), before and after.
 
-    ``before`` holds the three words ahead and ``after`` the next one.
+    These are all runs of ``min_length`` or more key characters with a digit, and all values assigned to a
+    credential's name.  ``word`` is the part of the blank-delimited word that holds the candidate and the name ahead
+    of it; ``before`` holds the three words ahead and ``after`` the next one.
     """
     words = docs.select("doc_id", F.split("text", BLANKS).alias("words"))
-    # Word numbers first: most texts have no long word with a digit.
+    # Word numbers first: most texts have neither a long word with a digit nor a credential's name.
     long_ones = F.filter("words", lambda w: (F.length(w) >= min_length) & w.rlike(r"\d"))
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array_contains("long_ones", F.col("words")[i]))
-    found = (words.withColumn("long_ones", F.array_distinct(long_ones)).where(F.size("long_ones") > 0)
-             .select("doc_id", "words", F.explode(places).alias("word_no")))
+    names = F.filter("words", lambda w: w.rlike(CREDENTIAL_NAMES))
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array_contains("long_ones", F.col("words")[i])
+                      | F.arrays_overlap("names", F.slice("words", F.greatest(i - 2, F.lit(1)), F.least(i + 1, F.lit(4)))))
+    found = (words.withColumns({"long_ones": F.array_distinct(long_ones), "names": F.array_distinct(names)})
+             .where((F.size("long_ones") > 0) | (F.size("names") > 0)).select("doc_id", "words", F.explode(places).alias("word_no")))
     at = F.col("word_no")
-    return found.select(
-        "doc_id", "word_no", F.col("words")[at].alias("word"),
-        F.regexp_extract(F.col("words")[at], rf"([A-Za-z0-9+/_=.\-]{{{min_length},}})", 1).alias("candidate"),
+    near = found.select(
+        "doc_id", "word_no", F.col("words")[at].alias("whole"),
         F.array_join(F.slice("words", F.greatest(at - 2, F.lit(1)), F.least(at, F.lit(3))), " ").alias("before"),
-        F.coalesce(F.get("words", at + 1), F.lit("")).alias("after")).where("candidate rlike '[0-9]'")
+        F.coalesce(F.get("words", at + 1), F.lit("")).alias("after"))
+    # A name ahead is put in front of the word, so that one pattern finds its value wherever the blanks are.
+    joined = near.withColumn("joined", F.concat_ws(" ", F.regexp_extract("before", WAITING, 1), "whole"))
+    run = rf"[A-Za-z0-9+/_=.\-]{{{min_length},}}"
+    # A name shorter than a key may precede a run.
+    named_run = rf"(?:[A-Za-z0-9_.\-]{{1,{min_length - 1}}}[\"'`]?[=:][\"'`]?)?[\"'`]?({run})"
+    rest = F.regexp_replace("joined", ASSIGNED, " ")
+
+    def pieces(text: Column, pattern: str) -> Column:
+        return F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("word"),
+                            F.regexp_extract_all(text, F.lit(pattern), F.lit(1)).alias("candidate"))
+
+    runs = F.filter(pieces(rest, named_run), lambda p: p["candidate"].rlike("[0-9]"))
+    return joined.select("doc_id", "word_no", "before", "after", F.explode(F.concat(pieces(F.col("joined"), ASSIGNED), runs)).alias("piece")).select(
+        "doc_id", "word_no", "piece.word", "piece.candidate", "before", "after")
 
 
 def candidate_features(found: DataFrame) -> DataFrame:
@@ -75,7 +102,8 @@ def candidate_features(found: DataFrame) -> DataFrame:
 def label_by_name(found: DataFrame) -> DataFrame:
     """Labelled findings for corpora without reviewed ones: ``label`` is 1 for a value assigned to a credential's
     name that is not a plain number, 0 for plain numbers and values without such a name."""
-    named = F.concat_ws(" ", "before", "word").rlike(CREDENTIAL_NAMES + "[A-Za-z_]*[\"']?\\s*[=:]")
+    # The word of an assigned value holds the name as well.
+    named = F.col("word").rlike(ASSIGNMENT)
     return found.withColumn("label", (named & ~F.col("candidate").rlike("^[0-9.\\-]+$")).cast("double"))
 
 
