@@ -4,9 +4,9 @@ Each document is a leaf.  The leaves of a source, in order of doc_id, are hashed
 the source's subroot, remains; the subroots are hashed likewise into the root.  Whoever holds the root can
 check a single document from its own row and the digests of its siblings, without the rest.
 
-A level is one equijoin of the nodes with themselves: every node computes the places of its siblings
-and fetches their digests, then the nodes in slot 0 emit the parents.  Joins are keyed by place, so
-a source that holds most rows is spread over all tasks.
+A level is one equijoin of the nodes with themselves: the node in slot 0 of each run computes the places of its
+siblings, fetches their digests and emits the parent.  Joins are keyed by place, so a source that holds most
+rows is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from blotter.llm.common import ascii_lower, documents
 from blotter.session import cut_lineage
 
 WIDTH = 16
+DIGEST_BYTES = 32
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
@@ -61,53 +62,54 @@ def numbered(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     return placed.join(runs, same).select(*rows.columns, "tree", (F.col("at") + F.col("shift")).alias("place"), "size")
 
 
-def _with_siblings(nodes: DataFrame, width: int) -> DataFrame:
-    """Each node with the digests before and after it in its run of siblings."""
-    first = F.col("place") - F.col("place") % width
-    places = F.sequence(first, F.least(first + F.lit(width - 1), F.col("size") - 1))
-    wanted = nodes.select("tree", "place", "size", F.explode(places).alias("sibling"))
+def _next_level(nodes: DataFrame, width: int) -> DataFrame:
+    """The parents of ``nodes``: tree, place, size and ``run``, the digests of their children.
+
+    The node in slot 0 of each run computes the places of its siblings, fetches their digests and emits the parent.
+    """
+    places = F.sequence("place", F.least(F.col("place") + F.lit(width - 1), F.col("size") - 1))
+    wanted = nodes.where(F.col("place") % width == 0).select("tree", "place", "size", F.explode(places).alias("sibling"))
     met = wanted.join(nodes.select("tree", F.col("place").alias("sibling"), "digest"), ["tree", "sibling"])
     runs = met.groupBy("tree", "place", "size").agg(F.array_sort(F.collect_list(F.struct("sibling", "digest"))).alias("run"))
+    return runs.select("tree", _parent(width).alias("place"), F.ceil(F.col("size") / width).alias("size"),
+                       F.aggregate("run", F.lit(b""), lambda done, node: F.concat(done, node["digest"])).alias("run"))
 
-    def joined(belongs) -> Column:
-        return F.aggregate(F.filter("run", belongs), F.lit(b""), lambda done, node: F.concat(done, node["digest"]))
 
-    return runs.select("tree", "place", "size", joined(lambda n: n["sibling"] < F.col("place")).alias("before"),
-                       joined(lambda n: n["sibling"] == F.col("place")).alias("digest"),
-                       joined(lambda n: n["sibling"] > F.col("place")).alias("after"))
+def _parent(width: int) -> Column:
+    return F.expr(f"place div {width}")
 
 
 def _climb(nodes: DataFrame, width: int) -> tuple[list[DataFrame], DataFrame]:
-    """The levels of all trees from the leaves up, and what remains of each tree: tree, height, digest."""
+    """The levels of all trees above their leaves, and what remains of each tree: tree and digest."""
     largest = nodes.agg(F.max("size")).first()[0] or 0
-    levels, tops = [], []
-    while True:
-        tops.append(nodes.where("size = 1").select("tree", F.lit(len(levels)).alias("height"), "digest"))
-        if largest <= 1:
-            break
-        levels.append(cut_lineage(_with_siblings(nodes.where("size > 1"), width), "manifest-level"))
-        nodes = levels[-1].where(F.col("place") % width == 0).select(
-            "tree", (F.col("place") / width).cast("long").alias("place"), F.ceil(F.col("size") / width).alias("size"),
-            combined(F.concat("before", "digest", "after")).alias("digest"))
+    levels, remains = [], nodes.where("size = 1").select("tree", "digest")
+    while largest > 1:
+        levels.append(cut_lineage(_next_level(nodes.where("size > 1"), width), "manifest-level"))
+        nodes = levels[-1].select("tree", "place", "size", combined(F.col("run")).alias("digest"))
+        remains = remains.unionAll(nodes.where("size = 1").select("tree", "digest"))
         largest = -(-largest // width)
-    remains = tops[0]
-    for top in tops[1:]:
-        remains = remains.unionAll(top)
     return levels, cut_lineage(remains, "manifest-tops")
 
 
-def _descend(levels: list[DataFrame], tops: DataFrame, width: int) -> DataFrame:
-    """Siblings from each leaf up: tree, place, path and subroot, from the same columns of the trees' tops."""
-    def ends(height: int) -> DataFrame:
-        return tops.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("place"), "path", "subroot")
+def _with_paths(nodes: DataFrame, above: DataFrame | None, tops: DataFrame, width: int) -> DataFrame:
+    """Add path and subroot to ``nodes``: those of a tree's top from ``tops``, all others from their parents ``above``."""
+    known = nodes.where("size = 1").join(tops, "tree").select(*nodes.columns, "path", "subroot")
+    if above is None:
+        return known
+    begin = F.col("place") % width * DIGEST_BYTES
+    siblings = F.struct(F.substring("run_above", F.lit(1), begin).alias("before"),
+                        F.substring("run_above", begin + (DIGEST_BYTES + 1), F.lit(width * DIGEST_BYTES)).alias("after"))
+    parents = above.select("tree", F.col("place").alias("parent"), F.col("run").alias("run_above"), F.col("path").alias("rest"), "subroot")
+    lower = nodes.where("size > 1").withColumn("parent", _parent(width)).join(parents, ["tree", "parent"])
+    return known.unionAll(lower.select(*nodes.columns, F.concat(F.array(siblings), "rest").alias("path"), "subroot"))
+
 
-    nodes = ends(len(levels))
-    for height in reversed(range(len(levels))):
-        above = nodes.select("tree", F.col("place").alias("parent"), F.col("path").alias("rest"), "subroot")
-        own = levels[height].withColumn("parent", (F.col("place") / width).cast("long"))
-        nodes = own.join(above, ["tree", "parent"]).select(
-            "tree", "place", F.concat(F.array(F.struct("before", "after")), "rest").alias("path"), "subroot").unionAll(ends(height))
-    return nodes
+def _descend(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, width: int) -> DataFrame:
+    """``leaves`` with path and subroot; ``tops`` holds those of every tree's top."""
+    above = None
+    for level in reversed(levels):
+        above = _with_paths(level, above, tops, width)
+    return _with_paths(leaves, above, tops, width)
 
 
 def manifest(leaves: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -119,15 +121,14 @@ def manifest(leaves: DataFrame, width: int = WIDTH) -> DataFrame:
     """
     leaves = numbered(cut_lineage(leaves, "manifest-leaves"), ["source"], ["doc_id", "leaf"])
     levels, subroots = _climb(leaves.select("tree", "place", "size", F.col("leaf").alias("digest")), width)
-    sources = numbered(subroots.select(F.col("tree").alias("source_tree"), "height", "digest"), [], ["source_tree"])
+    sources = numbered(subroots.select(F.col("tree").alias("source_tree"), "digest"), [], ["source_tree"])
     upper_levels, top = _climb(sources.select("tree", "place", "size", "digest"), width)
     root = top.first()
-    start = top.select("tree", "height", F.expr("cast(array() as array<struct<before: binary, after: binary>>)").alias("path"),
+    start = top.select("tree", F.expr("cast(array() as array<struct<before: binary, after: binary>>)").alias("path"),
                        F.lit(None).cast("binary").alias("subroot"))
-    paths = _descend(upper_levels, start, width).select("tree", "place", "path")
-    tops = cut_lineage(sources.join(paths, ["tree", "place"]).select(
-        F.col("source_tree").alias("tree"), "height", "path", F.col("digest").alias("subroot")), "manifest-sources")
-    return (leaves.join(_descend(levels, tops, width), ["tree", "place"]).drop("tree", "place", "size")
+    tops = cut_lineage(_descend(sources, upper_levels, start, width).select(
+        F.col("source_tree").alias("tree"), "path", F.col("digest").alias("subroot")), "manifest-sources")
+    return (_descend(leaves, levels, tops, width).drop("tree", "place", "size")
             .withColumn("root", F.lit(bytes(root["digest"]) if root else None).cast("binary")))
 
 
