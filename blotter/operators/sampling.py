@@ -10,8 +10,10 @@ is by (group, bucket), which splits even a group holding a third of all rows int
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,3 +81,17 @@ def bootstrap_counts(df: DataFrame, id_cols: Sequence[str], seed: int,
     return (ranked.join(draws, DRAW_RANK, "left")
             .withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)))
             .drop(DRAW_KEY, DRAW_RANK, GROUP_SIZE))
+
+
+def reordered(positions: np.ndarray, n: int, seed: int) -> np.ndarray:
+    """The positions 0..n-1 in another seeded order, without looking at any other row.
+
+    Positions that are random already stay random under ``a * position + b`` modulo ``n``, which maps them one to one
+    if ``a`` and ``n`` have no common factor.  One random order so serves any number of exact splits.
+    """
+    rng = np.random.default_rng(seed)
+    most = min(max(n, 2), (1 << 62) // max(n, 1))  # keeps the product within 64 bits
+    factor = int(rng.integers(1, most))
+    while math.gcd(factor, n) > 1:
+        factor = factor % most + 1
+    return (positions * factor + int(rng.integers(0, max(n, 1)))) % max(n, 1)
