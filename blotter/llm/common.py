@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.broadcast import bounded_broadcast
 from blotter.session import cut_lineage
 from blotter.sources.tables import read_table
 
@@ -41,11 +42,24 @@ def stand_in_id(text: Column) -> Column:
     return F.coalesce("doc_id", F.xxhash64(text).bitwiseAND((1 << 61) - 1) + F.lit(1 << 62))
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame, text: Column) -> DataFrame:
-    """The rows of ``docs`` whose :func:`stand_in_id` is the ``doc_id`` of a row of ``kept``; of
-    rows without an id and with equal ``text`` only one."""
-    kept = cut_lineage(kept.select("doc_id").distinct(), "kept")
-    unnamed = docs.where("doc_id is null").select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), stand_in_id(text).alias("doc_id"))
-    unnamed = unnamed.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).unionAll(
-        unnamed.select(*[F.col("doc")[c].alias(c) for c in docs.columns]))
+# Ids that may go to every task to pick or drop documents; beyond that the documents are shuffled by id.
+MOST_IDS = 2_000_000
+
+
+def drop_documents(docs: DataFrame, dropped: DataFrame, text: Column) -> DataFrame:
+    """``docs`` without the rows whose :func:`stand_in_id` and text are in ``dropped`` (doc_id and text_check, the
+    ``xxhash64`` of ``text``); of rows without an id and with equal ``text`` only one stays.
+
+    Copies are few beside the documents, so it is their ids that travel.
+    """
+    dropped = bounded_broadcast(cut_lineage(dropped.select(F.col("doc_id").alias("dropped_id"), "text_check"), "dropped"), MOST_IDS)
+    names = docs.columns
+
+    def remaining(rows: DataFrame, number: Column) -> DataFrame:
+        # The exclusive or keeps the texts from being hashed where no id matches.
+        same = (number == F.col("dropped_id")) & (F.xxhash64(text).bitwiseXOR(F.col("text_check")) == 0)
+        return rows.join(dropped, same, "left_anti")
+
+    unnamed = docs.where("doc_id is null").withColumn("stand_in", stand_in_id(text)).dropDuplicates(["stand_in"])
+    return remaining(docs.where("doc_id is not null"), F.col("doc_id")).select(names).unionAll(
+        remaining(unnamed, F.col("stand_in")).select(names))

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.common import BLANKS, documents, keep_documents, stand_in_id
+from blotter.llm.common import BLANKS, MOST_IDS, documents, drop_documents, stand_in_id
+from blotter.operators.broadcast import bounded_broadcast
+from blotter.session import cut_lineage
 
 SALTS = 16
 
@@ -47,20 +49,30 @@ def exact_copy_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     texts.  Rows that repeat a doc_id with the same text share its ``kept`` value.  Rows
     without a doc_id count in their group but are never kept.  Other columns are ignored.
     """
+    return _checked_groups(docs, salts).drop("text_check")
+
+
+def _checked_groups(docs: DataFrame, salts: int) -> DataFrame:
     rows = _fingerprints(docs.select("doc_id", normalised_text(F.col("text")).alias("body")), "doc_id")
     return (rows.join(text_winners(docs, salts), ["text_sha256", "text_check"])
             .select("doc_id", "keep_id", "group_size",
-                    F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"), "text_sha256"))
+                    F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"), "text_sha256", "text_check"))
 
 
 def drop_exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """``docs`` with only the first document (smallest doc_id) of every distinct text.
 
-    A document without a doc_id stays if no other one stands for its text.
+    A document without a doc_id stays if no other one stands for its text.  Only texts whose digest repeats are compared, and only
+    the ids of copies are joined back.
     """
     text = normalised_text(F.col("text"))
-    winners = text_winners(docs.select(stand_in_id(text).alias("doc_id"), "text"), salts)
-    return keep_documents(docs, winners.select(F.col("keep_id").alias("doc_id")), text)
+    named = docs.select(stand_in_id(text).alias("doc_id"), "text")
+    prints = cut_lineage(named.select("doc_id", F.xxhash64(text).alias("text_check")), "digests")
+    repeated = prints.groupBy("text_check").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("text_check")
+    members = cut_lineage(prints.join(repeated, "text_check", "left_semi"), "repeated")
+    suspects = named.join(bounded_broadcast(members.select("doc_id").distinct(), MOST_IDS), "doc_id", "left_semi")
+    groups = _checked_groups(suspects, salts).where("doc_id <> keep_id").select("doc_id", "text_check")
+    return drop_documents(docs, groups, text)
 
 
 def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:

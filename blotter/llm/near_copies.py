@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.common import documents, keep_documents, stand_in_id
+from blotter.llm.common import MOST_IDS, documents, drop_documents, stand_in_id
 from blotter.llm.components import connected_components
 from blotter.llm.rolling import ASCII_LOWER, mix, row_windows, text_chunks
+from blotter.operators.broadcast import bounded_broadcast
 from blotter.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -193,7 +194,9 @@ def near_copy_components(docs: DataFrame, percent: int = 85) -> DataFrame:
               .select("doc_id", "cluster", "sketch", F.least("own", "other").alias("block_a"),
                       F.greatest("own", "other").alias("block_b")))
     keys = ["cluster", "block_a", "block_b"]
-    links = (docs.select("doc_id", "text").join(placed, "doc_id").repartition(*keys).sortWithinPartitions(*keys)
+    # Only texts of candidates are shuffled.
+    texts = docs.select("doc_id", "text").join(bounded_broadcast(members.select("doc_id"), MOST_IDS), "doc_id", "left_semi")
+    links = (texts.join(placed, "doc_id").repartition(*keys).sortWithinPartitions(*keys)
              .mapInArrow(_cluster_links(percent), "a long, b long"))
     joined = connected_components(links).withColumnsRenamed({"node": "rep"})
 
@@ -211,7 +214,9 @@ def drop_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     named = docs.select(stand_in_id(text).alias("doc_id"), "text")
-    return keep_documents(docs, near_copy_components(named, percent).where("kept"), text)
+    copies = near_copy_components(named, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    ids = bounded_broadcast(cut_lineage(copies, "copies"), MOST_IDS)
+    return drop_documents(docs, named.join(ids, "doc_id", "left_semi").select("doc_id", F.xxhash64(text).alias("text_check")), text)
 
 
 def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
