@@ -14,9 +14,12 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import cut_lineage
+
 DRAW_KEY = "draw_key"
 DRAW_RANK = "draw_rank"
 GROUP_SIZE = "group_size"
@@ -64,25 +67,6 @@ def fold_column(df: DataFrame, id_cols: Sequence[str], seed: int, folds: int,
             .drop(DRAW_KEY, DRAW_RANK, GROUP_SIZE))
 
 
-def bootstrap_counts(df: DataFrame, id_cols: Sequence[str], seed: int,
-                     count_col: str = "draws") -> DataFrame:
-    """Exact bootstrap resample: ``n`` draws with replacement among ``n`` rows.
-
-    Draw ``j`` (1..n) picks the row at position ``1 + (hash(seed, j) mod n)`` of a seeded
-    order.  Draws are generated by Spark as a range, counted per position and joined back,
-    so the resample is the multiset of drawn rows; ``draws`` is 0 for out-of-bag rows.
-    """
-    ranked = seeded_rank(df, id_cols, seed)
-    n = ranked.select(F.max(GROUP_SIZE)).first()[0] or 0
-    spark = df.sparkSession
-    draws = (spark.range(1, n + 1)
-             .select((F.pmod(F.xxhash64(F.lit(int(seed) * 7919 + 1), F.col("id")), F.lit(n)) + 1).alias(DRAW_RANK))
-             .groupBy(DRAW_RANK).agg(F.count(F.lit(1)).alias(count_col)))
-    return (ranked.join(draws, DRAW_RANK, "left")
-            .withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)))
-            .drop(DRAW_KEY, DRAW_RANK, GROUP_SIZE))
-
-
 def reordered(positions: np.ndarray, n: int, seed: int) -> np.ndarray:
     """The positions 0..n-1 in another seeded order, without looking at any other row.
 
@@ -95,3 +79,36 @@ def reordered(positions: np.ndarray, n: int, seed: int) -> np.ndarray:
     while math.gcd(factor, n) > 1:
         factor = factor % most + 1
     return (positions * factor + int(rng.integers(0, max(n, 1)))) % max(n, 1)
+
+
+def bootstrap_draws(df: DataFrame, id_cols: Sequence[str], seed: int, resamples: int = 25) -> DataFrame:
+    """Add ``draws``: how often each of ``resamples`` bootstrap resamples draws the row.
+
+    Every resample is exactly n draws with replacement among the n rows.  Independent Poisson counts, a little too low in
+    total, come from a hash of the row; the few missing draws then go to rows at random places of a seeded
+    order.  Rows with count 0 are the ones to score.  ``id_cols`` must identify rows uniquely.
+    """
+    ranked = seeded_rank(df, id_cols, seed)
+    n = ranked.select(F.max(GROUP_SIZE)).first()[0] or 0
+    rate = max(1 - 6 / math.sqrt(max(n, 1)), 0.0)
+    chance = np.cumsum([math.exp(-rate) * rate**k / math.factorial(k) for k in range(25)])
+
+    @F.pandas_udf("array<int>")
+    def poisson(keys: pd.Series) -> pd.Series:
+        mixed = keys.to_numpy().view(np.uint64)[:, None] + np.arange(1, resamples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+        uniform = (mixed >> np.uint64(11)) / 2.0**53
+        return pd.Series(list(np.searchsorted(chance, uniform, "right").astype(np.int32)), dtype=object)
+
+    drawn = cut_lineage(ranked.withColumn("draws", poisson(DRAW_KEY)), "draws")
+    totals = drawn.agg(*[F.coalesce(F.sum(F.col("draws")[b]), F.lit(0)) for b in range(resamples)]).first()
+    if max(totals, default=0) > n:
+        raise RuntimeError("too many draws; choose another seed")
+    # About 6 times the square root of n draws for each resample.
+    missing = df.sparkSession.createDataFrame([(b, n - t) for b, t in enumerate(totals)], "resample int, missing long").where("missing > 0")
+    place = F.pmod(F.xxhash64(F.lit(int(seed) + 1), "resample", "draw"), F.lit(max(n, 1))) + 1
+    more = (missing.withColumn("draw", F.explode(F.sequence(F.lit(1).cast("long"), "missing"))).withColumn(DRAW_RANK, place)
+            .groupBy(DRAW_RANK).agg(F.array(*[F.count_if(F.col("resample") == b).cast("int") for b in range(resamples)]).alias("more")))
+    both = F.when(F.col("more").isNull(), F.col("draws")).otherwise(F.zip_with("draws", "more", lambda a, b: a + b))
+    return drawn.join(more, DRAW_RANK, "left").select(*df.columns, both.alias("draws"))
