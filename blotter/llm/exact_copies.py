@@ -70,7 +70,8 @@ def drop_exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     prints = cut_lineage(named.select("doc_id", F.xxhash64(text).alias("text_check")), "digests")
     repeated = prints.groupBy("text_check").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("text_check")
     members = cut_lineage(prints.join(repeated, "text_check", "left_semi"), "repeated")
-    suspects = named.join(bounded_broadcast(members.select("doc_id").distinct(), MOST_IDS), "doc_id", "left_semi")
+    # Written once, so that the texts without copies are not normalised again.
+    suspects = cut_lineage(named.join(bounded_broadcast(members.select("doc_id").distinct(), MOST_IDS), "doc_id", "left_semi"), "suspects")
     groups = _checked_groups(suspects, salts).where("doc_id <> keep_id").select("doc_id", "text_check")
     return drop_documents(docs, groups, text)
 
