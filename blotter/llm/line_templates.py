@@ -1,8 +1,8 @@
 """Drop lines that follow a template recurring across documents.
 
 A fixed-depth tree sorts lines by their number of words and their first words, with every word that
-holds a digit as a variable.  Inside a leaf, the words of a line that most texts have at their place
-form its template, and the others are variables.  Words are only ranked against each other, so a field with a
+holds a digit as a variable.  Inside a leaf, the words behind these first ones that most texts have at their
+place form a line's template, and the others are variables.  Words are only ranked against each other, so a field with a
 hundred values stays a variable however often each value occurs.  Lines whose template many
 different texts share are boilerplate: licence notes, menus, log lines, page footers.
 So are lines without a template, too short or mostly numbers, that recur word for word.
@@ -17,8 +17,8 @@ from blotter.llm.common import WORD, documents
 from blotter.session import cut_lineage
 
 VARIABLE = "<*>"
-# A word with a digit in it.
-NUMBERED_WORD = r"[^\s\d]*\d\S*"
+# A word with a digit in it; no other word is read more than once.
+NUMBERED_WORD = r"(?<!\S)[^\s\d]*+\d\S*"
 LEADING_WORDS = 3
 LEAF, LINE = "leaf", ["leaf", "line_key"]
 
@@ -60,17 +60,22 @@ def recurring_lines(docs: DataFrame, keys: DataFrame, min_texts: int, constant_s
              .select(F.split(F.regexp_replace("text", NUMBERED_WORD, VARIABLE), "\n").alias("lines"), F.explode("wanted").alias("w")))
     split = found.select("w.leaf", "w.line_key", "w.texts", F.regexp_extract_all(
         F.col("lines")[F.col("w.line_no")], F.lit(WORD), F.lit(0)).alias("words"))
-    words = cut_lineage(split.select(*LINE, "texts", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
+    # The leaf fixes the first words already, so only those behind them tell one sentence from another.
+    behind = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
+                      lambda p: (p["at"] >= LEADING_WORDS) & (p["word"] != VARIABLE))
+    rest = split.select(*LINE, "texts", behind.alias("rest")).withColumn("needed", F.ceil(F.size("rest") * F.lit(constant_share)).cast("int"))
+    words = cut_lineage(rest.select(*LINE, "texts", "needed", F.explode_outer("rest").alias("w")).select(*LINE, "texts", "needed", "w.*")
                         .distinct(), "line-words")
 
     place = [LEAF, "at", "word"]
     # A word that too few texts have at its place can't be in a template that enough of them share.
-    common = words.where(F.col("word") != VARIABLE).groupBy(*place).agg(F.sum("texts").alias("n")).where(F.col("n") >= min_texts)
-    needed = F.ceil(F.col("n_words") * F.lit(constant_share)).cast("int")
-    templates = (words.join(common, place).groupBy(*LINE, "n_words")
+    common = words.where("needed > 0").groupBy(*place).agg(F.sum("texts").alias("n")).where(F.col("n") >= min_texts)
+    templates = (words.join(common, place).groupBy(*LINE, "needed")
                  .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("rank"), "at", "word"))).alias("ranked"))
-                 .where(F.size("ranked") >= needed).withColumn("template", F.xxhash64(F.slice("ranked", 1, needed))))
-    templates = cut_lineage(templates.select(*LINE, "template"), "templates")
+                 .where(F.size("ranked") >= F.col("needed")).withColumn("template", F.xxhash64(F.slice("ranked", 1, F.col("needed")))))
+    # Lines that go on with numbers only, or not at all, have their leaf for a template.
+    templates = templates.select(*LINE, "template").unionAll(words.where("needed = 0").select(*LINE, F.lit(0).cast("long").alias("template")))
+    templates = cut_lineage(templates, "templates")
     recurring = _shared(busy.join(templates, LINE), [LEAF, "template"], min_texts)
     return templates.join(recurring, [LEAF, "template"], "left_semi").select(*LINE).unionAll(
         _shared(literal, LINE, min_texts).select(*LINE))
@@ -79,8 +84,8 @@ def recurring_lines(docs: DataFrame, keys: DataFrame, min_texts: int, constant_s
 def drop_recurring_lines(docs: DataFrame, min_texts: int = 10, constant_share: float = 0.5) -> DataFrame:
     """Texts without the lines whose template at least ``min_texts`` different texts share.
 
-    A template holds ``constant_share`` of a line's words, those that most texts have there.  Copies of a whole text count
-    once, so a document is not emptied because it was copied.  Returns doc_id, n_lines, n_removed
+    A template holds a line's first three words and ``constant_share`` of the words without a digit behind them, those that most
+    texts have there.  Copies of a whole text count once, so a document is not emptied because it was copied.  Returns doc_id, n_lines, n_removed
     and text (the remaining lines), one row per input row.  Lines without a template go if ``min_texts``
     different texts hold them word for word; blank lines stay.  Null texts stay null and have no lines.  Other columns are ignored.
     """

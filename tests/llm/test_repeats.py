@@ -1,5 +1,7 @@
 import collections
 import hashlib
+import math
+import random
 import re
 
 import numpy as np
@@ -98,3 +100,53 @@ def test_a_row_without_id_keeps_no_recurring_line(spark):
     texts = [f"All rights reserved by the owner\nown{i} words{i}" for i in range(12)]
     got = line_templates.drop_recurring_lines(frame(spark, texts, ids=[None, *range(1, 12)])).collect()
     assert [r.n_removed for r in got] == [1] * 12
+
+
+def test_sentences_with_the_same_first_words_stay(spark):
+    letters = "abcdefghijkl"
+    texts = [f"There is a {c}at {c}nder {c}oof\nPage {i} of {i + 7}" for i, c in enumerate(letters)]
+    got = rows_by_id(line_templates.drop_recurring_lines(frame(spark, texts)))
+    assert got == {i: (2, 1, text.split("\n")[0]) for i, text in enumerate(texts)}
+
+
+def recurring_by_definition(texts: list[str], min_texts: int, share: float) -> list[int]:
+    """Removed lines per text, with every line compared in plain Python."""
+    found = []
+    for at, text in enumerate(texts):
+        for line in text.split("\n"):
+            words = line.split()
+            shown = tuple("#" if any(c.isdigit() for c in w) else w for w in words)
+            if words:
+                literal = len(words) < 3 or sum(w != "#" for w in shown) < math.ceil(len(words) * share)
+                found.append((at, text, literal, tuple(words) if literal else shown))
+    lines, leaves, common = (collections.defaultdict(set) for _ in range(3))
+    for _, text, literal, key in found:
+        lines[literal, key].add(text)
+        if not literal:
+            leaves[len(key), key[:3]].add(text)
+    counts = collections.Counter()
+    for (literal, key), holders in lines.items():
+        for place, word in enumerate(key[3:] if not literal else ()):
+            counts[len(key), key[:3], place, word] += len(holders)
+    templates = {}
+    for literal, key in lines:
+        leaf = len(key), key[:3]
+        if not literal and len(leaves[leaf]) >= min_texts:
+            rest = [(-counts[*leaf, place, word], place, word) for place, word in enumerate(key[3:]) if word != "#"]
+            needed = math.ceil(len(rest) * share)
+            frequent = sorted(r for r in rest if -r[0] >= min_texts)
+            if len(frequent) >= needed:
+                templates[key] = leaf, tuple(frequent[:needed])
+                common[templates[key]] |= lines[literal, key]
+    return [sum(at == own and (len(lines[literal, key]) >= min_texts if literal else len(common.get(templates.get(key), ())) >= min_texts)
+                for own, _, literal, key in found) for at in range(len(texts))]
+
+
+def test_line_templates_equal_their_definition(spark):
+    rng = random.Random(8)
+    texts = ["\n".join(" ".join(rng.choice(["a", "b", "c", "7", "x9"] if i < 3 else ["a", "b", "c", "d", "e", "f", "g", "5", "66"])
+                                for i in range(rng.choice([0, 1, 2, 3, 4, 5, 6, 7]))) for _ in range(8)) for _ in range(150)]
+    texts += texts[:20]
+    got = rows_by_id(line_templates.drop_recurring_lines(frame(spark, texts), min_texts=4))
+    want = recurring_by_definition(texts, 4, 0.5)
+    assert [got[i][1] for i in range(len(texts))] == want and 0 < sum(want) < sum(r[0] for r in got.values())
