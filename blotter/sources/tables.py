@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REPORTS_SCHEMA = T.StructType([
@@ -66,14 +67,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def with_finite_points(df: DataFrame) -> DataFrame:
+    """``df`` with null for every coordinate that is NaN or infinite, so that one bad point can't spoil a mean."""
+    return df.withColumns({c: F.when(F.abs(c) < F.lit(float("inf")), F.col(c)) for c in ("x", "y")})
+
+
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled report table."""
-    return read_table(spark, data_dir, "incident_reports")
+    return with_finite_points(read_table(spark, data_dir, "incident_reports"))
 
 
 def queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled query table."""
-    return read_table(spark, data_dir, "incident_queries")
+    return with_finite_points(read_table(spark, data_dir, "incident_queries"))
 
 
 def truth(spark: SparkSession, data_dir: str) -> DataFrame:

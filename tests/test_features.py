@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import features as fe
+from blotter.plans import mapping
 from blotter.plans import splits as sp
 from blotter.sources import ingest
 from blotter.sources.tables import reports
@@ -103,3 +104,16 @@ def test_curated_tables_match_sql(spark, request, which):
 def test_quarantine_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(ingest.report_quarantine(spark, data_dir), data_dir, ingest.REPORT_QUARANTINE_SQL)
+
+
+def test_points_that_are_no_numbers_count_as_missing(spark, sf001, tmp_path):
+    """Every hundredth coordinate is spoiled for the test."""
+    for name, key in (("incident_reports", "row_no"), ("incident_queries", "id")):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        spoiled = F.when(F.col(key) % 300 == 0, F.lit(float("nan"))).when(F.col(key) % 300 == 100, F.lit(float("-inf"))).when(
+            F.col(key) % 300 == 200, F.lit(float("inf")))
+        table.withColumn("x", F.coalesce(spoiled, "x")).write.parquet(f"{tmp_path}/spoiled/{name}.parquet")
+        table.withColumn("x", F.when(spoiled.isNull(), F.col("x"))).write.parquet(f"{tmp_path}/missing/{name}.parquet")
+    for job in (fe.scaled_features, mapping.grid_cell_counts):
+        got, want = (sorted(map(str, job(spark, f"{tmp_path}/{folder}").collect())) for folder in ("spoiled", "missing"))
+        assert got == want and got
