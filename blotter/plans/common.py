@@ -24,6 +24,11 @@ def timed(df: DataFrame, text_col: str = "dates") -> DataFrame:
     return with_time(df, text_col).where(F.col("ts").isNotNull())
 
 
+def class_names(rows: DataFrame) -> list[str]:
+    """The categories of ``rows`` in byte order."""
+    return sorted((r[0] for r in rows.select("category").distinct().collect()), key=str.encode)
+
+
 def sql_with_ts(statement: str) -> str:
     """Fill the ``{TS}`` placeholder of a DuckDB statement with the strict time reading."""
     return statement.replace("{TS}", SQL_TS)
