@@ -67,6 +67,10 @@ def margin_targets(rated: DataFrame) -> dict[str, DataFrame]:
                            "targets") for m in MARGINS}
 
 
+class TargetsNotMet(ValueError):
+    """Raking ended before every margin had its target."""
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-6, max_sweeps: int = 300) -> DataFrame:
     """Cells with ``rate``, the factor that brings their tokens to the targets of every margin.
 
@@ -86,7 +90,21 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
             state = cut_lineage(_scale(state, margin, target, total), "raking")
         if _largest_gap(state, targets, total) <= tolerance:
             return state
-    raise ValueError(f"the target weights were not met within {max_sweeps} sweeps; they may contradict each other")
+    raise TargetsNotMet(f"the target weights were not met within {max_sweeps} sweeps; they may contradict each other")
+
+
+def default_rates(cells: DataFrame, exponent: float = 0.7, max_sweeps: int = 20) -> DataFrame:
+    """Cells raked from rate one to the margins that tempering each cell would give.
+
+    So every margin gets its tempered share, while the cells inside stay as close to the corpus as the margins allow.  Where only a few
+    documents link some groups, raking would take very many sweeps; then the tempered rates, which meet the same margins, are taken.
+    """
+    tempered = tempered_rates(cells, exponent)
+    targets = margin_targets(tempered)
+    try:
+        return rake(cells, targets, max_sweeps=max_sweeps)
+    except TargetsNotMet:
+        return rake(tempered, targets)
 
 
 def _shares(state: DataFrame, margin: str, target: DataFrame, total: int) -> DataFrame:
@@ -111,7 +129,8 @@ def mix_to_targets(docs: DataFrame, exponent: float = 0.7, size: float = 1.0, se
     """Draw documents so that sources, languages and topics get their target share of the tokens.
 
     ``size`` is the expected number of tokens drawn, as a share of those in ``docs``; ``targets``
-    (margin name to a table of group and ``target`` share) default to the sums of the tempered cells.  Returns
+    (margin name to a table of group and ``target`` share) default to those of
+    :func:`default_rates`.  Returns
     doc (the input row), source, language, topic, n_tokens, rate (expected copies) and copies
     (drawn, at least one).  The draw depends on doc_id and seed only.  Documents without words
     carry no weight and are left out.  Rows that repeat a doc_id are drawn together.  An empty
@@ -119,11 +138,8 @@ def mix_to_targets(docs: DataFrame, exponent: float = 0.7, size: float = 1.0, se
     """
     units = mixing_units(docs, topic)
     cells = cut_lineage(units.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0"), "cells")
-    if targets is None:
-        # The tempered cells meet these targets, so raking ends at once even if few documents link the groups.
-        cells = tempered_rates(cells, exponent)
-        targets = margin_targets(cells)
-    rates = rake(cells, targets).select(*MARGINS, (F.col("rate") * F.lit(size)).alias("rate"))
+    rated = default_rates(cells, exponent) if targets is None else rake(cells, targets)
+    rates = rated.select(*MARGINS, (F.col("rate") * F.lit(size)).alias("rate"))
     drawn = units.where("n_tokens > 0").join(rates, list(MARGINS))
     whole = F.floor("rate")
     extra = (uniform(F.col("doc.doc_id"), seed) < F.col("rate") - whole).cast("long")

@@ -28,6 +28,20 @@ def test_mix_meets_every_target(spark, docs):
         assert got == pytest.approx(want, abs=0.05)
 
 
+def test_default_rates_keep_the_corpus_within_the_margins(spark):
+    sizes = [("a", "x", "t", 4000), ("a", "y", "t", 900), ("b", "x", "u", 300), ("b", "y", "t", 900), ("b", "y", "u", 250),
+             ("a", "x", "u", 1500), ("b", "x", "t", 1200), ("a", "y", "u", 200)]
+    cells = spark.createDataFrame(sizes, "source string, language string, topic string, n_tokens long")
+    rated = {tuple(r[m] for m in mixing.MARGINS): r["rate"] for r in mixing.default_rates(cells).collect()}
+    total, weight = sum(n for *_, n in sizes), sum(n**0.7 for *_, n in sizes)
+    for margin in range(3):
+        for group in {cell[margin] for cell in sizes}:
+            got = sum(rated[cell[:3]] * cell[3] for cell in sizes if cell[margin] == group) / total
+            assert got == pytest.approx(sum(cell[3]**0.7 for cell in sizes if cell[margin] == group) / weight, abs=1e-5)
+    # Raking multiplies by one factor per group, which leaves this ratio of rates at one; tempering alone does not.
+    assert rated["a", "x", "t"] * rated["b", "y", "u"] / (rated["a", "x", "u"] * rated["b", "y", "t"]) == pytest.approx(1, rel=1e-6)
+
+
 def test_contradicting_targets_raise(spark):
     cells = spark.createDataFrame([("a", "x", "t", 5), ("b", "y", "t", 5)], "source string, language string, topic string, n_tokens long")
     targets = {"source": spark.createDataFrame([("a", 0.9), ("b", 0.1)], "source string, target double"),
