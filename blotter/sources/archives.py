@@ -2,8 +2,8 @@
 
 Spark has no ZIP codec, so archives are read with the ``binaryFile`` source, one row (and one
 task) per archive; each task opens its archive and yields the CSV lines of every member.  The
-lines then go through Spark's CSV reader, which infers the column types.  Only one archive is
-in a task's memory at a time.
+lines then go through Spark's CSV reader, which infers the column types.  A task holds its packed
+archives and a few thousand unpacked lines, however long the members are.
 """
 
 from __future__ import annotations
@@ -11,11 +11,14 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LINES_AT_ONCE = 10_000
+
 
 def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
@@ -24,10 +27,13 @@ def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for member in sorted(zf.namelist()):
                     if member.endswith("/"):
                         continue
-                    text = zf.read(member).decode("utf-8")
-                    lines = text.splitlines()
-                    yield pd.DataFrame({"archive": path, "member": member, "line_no": range(len(lines)),
-                                        "line": lines})
+                    with io.TextIOWrapper(zf.open(member), "utf-8", newline="") as text:
+                        first = 0
+                        for some in batched(text, LINES_AT_ONCE):
+                            lines = "".join(some).splitlines()
+                            yield pd.DataFrame({"archive": path, "member": member, "line_no": range(first, first + len(lines)),
+                                                "line": lines})
+                            first += len(lines)
 
 
 def zipped_csv_lines(spark: SparkSession, source: str) -> DataFrame:
