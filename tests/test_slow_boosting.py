@@ -70,6 +70,22 @@ def test_one_round_matches_exhaustive_splits(spark):
     assert math.isclose(losses[0, 1], -np.log(p[range(300), LABELS]).mean()) and losses[0, 1] < losses[0, 0]
 
 
+def test_rows_are_packed_once_into_few_blocks(spark):
+    table = spark.range(0, 50_000, 1, 2).selectExpr("id AS position", "cast(id % 3 AS int) AS label", "cast(id % 7 AS tinyint) AS c0",
+                                                   "cast(id % 100 AS tinyint) AS c1")
+    blocks = slow_trees.packed(table, 2)
+    assert blocks.count() <= 4
+    total = slow_trees.block_sums(blocks, 2, lambda position, label, codes: np.array([len(position), position.sum(), label.sum(), *codes.sum(axis=1)], float), 5)
+    assert total.tolist() == list(table.selectExpr("count(*)", "sum(position)", "sum(label)", "sum(c0)", "sum(c1)").first())
+
+
+def test_code_groups_hold_every_feature_once():
+    for widths in ([101, 101, 25, 14, 13, 32], [101, 101], [5], [3, 101, 90]):
+        groups = slow_trees.code_groups(widths)
+        assert sorted(f for g in groups for f in g) == list(range(len(widths)))
+        assert all(len(g) == 1 or math.prod(widths[f] for f in g) <= slow_trees.MOST_PAIRS for g in groups)
+
+
 def test_dependence_equals_scoring_every_copy(spark):
     table = spark.createDataFrame([(i, LABELS[i], int(VALUES[i][0] * 7), int(VALUES[i][1])) for i in range(300)],
                                   "position long, label int, c0 tinyint, c1 tinyint").repartition(3)
