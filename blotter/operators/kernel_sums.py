@@ -22,6 +22,11 @@ MOMENTS = 12
 REACH = 39
 LEAST_SPREAD = 1e-3
 AT_ONCE = 512
+# Terms of the Chebyshev series of a density within one bin; a kernel at the edge of its reach leaves an error below 1e-13 of it.
+TERMS = 14
+_ANGLES = np.pi * (np.arange(TERMS)[::-1] + 0.5) / TERMS
+NODES = np.cos(_ANGLES)
+TO_SERIES = np.cos(np.outer(np.arange(TERMS), _ANGLES)) * np.where(np.arange(TERMS) == 0, 1, 2)[:, None] / TERMS
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,47 @@ class KernelDensity:
         return found / (self.count * self.width * math.sqrt(2 * math.pi))
 
 
+class FrequentDensity:
+    """A density for any number of points.
+
+    A bin that was asked for ``TERMS`` times gets a series of its own, so that further points in it cost a few
+    multiplications instead of a sum over all bins in reach.
+    """
+
+    def __init__(self, density: KernelDensity) -> None:
+        self.density = density
+        self.bins = np.zeros(0)
+        self.asked = np.zeros(0, np.int64)
+        self.series = np.zeros((TERMS, 0))
+
+    def _rows(self, bins: np.ndarray) -> np.ndarray:
+        """Where the given bins are filed; new ones are added without a series."""
+        known = np.union1d(self.bins, bins)
+        if len(known) > len(self.bins):
+            old = np.searchsorted(known, self.bins)
+            asked, series = np.zeros(len(known), np.int64), np.full((TERMS, len(known)), np.nan)
+            asked[old], series[:, old] = self.asked, self.series
+            self.bins, self.asked, self.series = known, asked, series
+        return np.searchsorted(known, bins)
+
+    def at(self, points: np.ndarray) -> np.ndarray:
+        """Density at ascending ``points``."""
+        place = points / self.density.width * BINS
+        bins, which, count = np.unique(np.floor(place), return_inverse=True, return_counts=True)
+        rows = self._rows(bins)
+        self.asked[rows] += count
+        due = rows[(self.asked[rows] >= TERMS) & np.isnan(self.series[0, rows])]
+        if len(due):
+            nodes = (self.bins[due, None] + (NODES + 1) / 2) * (self.density.width / BINS)
+            self.series[:, due] = TO_SERIES @ self.density.at(nodes.ravel()).reshape(-1, TERMS).T
+        row = rows[which]
+        quick = ~np.isnan(self.series[0, row])
+        out = np.empty(len(points))
+        out[~quick] = self.density.at(points[~quick])
+        out[quick] = np.polynomial.chebyshev.chebval(2 * (place - bins[which])[quick] - 1, self.series[:, row[quick]], tensor=False)
+        return out
+
+
 def bandwidth(count: int, deviation: float | None, quartiles: Sequence[float]) -> float:
     """0.9 * spread * count^(-1/5), where the spread is the lesser of the deviation and the quartile range / 1.34.
 

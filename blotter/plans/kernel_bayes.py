@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.kernel_sums import kernel_densities
+from blotter.operators.kernel_sums import FrequentDensity, kernel_densities
 from blotter.operators.scoring import best_class_udf, spread
 from blotter.plans.neighbours import DIMS, scaled_reports_and_queries
 
@@ -22,7 +22,7 @@ def kernel_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = {r["category"]: r["count"] for r in rep.groupBy("category").count().collect()}
     classes = sorted(shares, key=str.encode)
     prior = np.log([shares[c] / sum(shares.values()) for c in classes])
-    densities = kernel_densities(rep, "category", DIMS)
+    densities = {key: FrequentDensity(d) for key, d in kernel_densities(rep, "category", DIMS).items()}
 
     def scores(*cols):
         total = np.tile(prior, (len(cols[0]), 1))

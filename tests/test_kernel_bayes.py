@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from blotter.operators.kernel_sums import LEAST_SPREAD, bandwidth, kernel_densities
+from blotter.operators.kernel_sums import LEAST_SPREAD, FrequentDensity, KernelDensity, bandwidth, kernel_densities
 from blotter.plans.features import scaled_features
 from blotter.plans.kernel_bayes import kernel_naive_bayes
 
@@ -34,6 +34,18 @@ def test_densities_equal_a_sum_over_all_values(spark):
         assert np.allclose(got[near], want[near], rtol=1e-11, atol=0)
 
 
+def test_many_points_cost_few_sums(monkeypatch):
+    rng = np.random.default_rng(5)
+    density = KernelDensity(0.5, 40, np.arange(-20, 20) / 32 + 1 / 64, np.eye(1, 12) * rng.random((40, 1)))
+    points = np.sort(np.append(rng.uniform(-3, 3, 5000), [-30.0, 17.0, 25.0]))
+    want, summed, plain = density.at(points), [], KernelDensity.at
+    monkeypatch.setattr(KernelDensity, "at", lambda self, some: summed.append(len(some)) or plain(self, some))
+    frequent = FrequentDensity(density)
+    for part in (points[::2], points[1::2], points):
+        assert np.allclose(frequent.at(part), plain(density, part), rtol=1e-11, atol=1e-300)
+    assert np.allclose(frequent.at(points), want, rtol=1e-11, atol=1e-300) and sum(summed) < len(points)
+
+
 def test_bandwidth_without_spread():
     assert bandwidth(32, 0.0, [1.0, 1.0]) == bandwidth(32, None, [1.0, 1.0]) == pytest.approx(0.9 * LEAST_SPREAD / 2)
     assert bandwidth(32, 2.0, [1.0, 1.0]) == pytest.approx(0.9)
