@@ -25,6 +25,11 @@ def _most_frequent(rows: DataFrame, value: Column, name: str) -> DataFrame:
     return counts.groupBy("address").agg(F.min(F.struct(-F.col("n"), "value"))["value"].alias(name))
 
 
+def incomplete() -> Column:
+    """Whether a report lacks a usable point or its district."""
+    return ~F.col("usable") | F.col("pd_district").isNull()
+
+
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct cleaned report, with the number of reports it stands for.
 
@@ -36,15 +41,20 @@ def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     located = rows.where(F.col("address").isNotNull())
     points = _most_frequent(located.where("usable"), F.struct("x", "y"), "usual_point")
     districts = _most_frequent(located.where(F.col("pd_district").isNotNull()), F.col("pd_district"), "usual_district")
-    filled = rows.join(points, "address", "left").join(districts, "address", "left").withColumns({
+    # Only reports with gaps meet at their address, since a single address can hold a tenth of all reports.
+    filled = rows.where(incomplete()).join(points, "address", "left").join(districts, "address", "left").withColumns({
         "point_filled": ~F.col("usable") & F.col("usual_point").isNotNull(),
         "district_filled": F.col("pd_district").isNull() & F.col("usual_district").isNotNull(),
         "district": F.coalesce("pd_district", "usual_district"),
         "x": F.when(F.col("usable"), F.col("x")).otherwise(F.col("usual_point.x")),
         "y": F.when(F.col("usable"), F.col("y")).otherwise(F.col("usual_point.y")),
     })
+    whole = rows.where(~incomplete()).withColumns({"point_filled": F.lit(False), "district_filled": F.lit(False), "district": F.col("pd_district")})
+    columns = ["row_no", *_SAME, "point_filled", "district_filled"]
+    filled = whole.select(columns).unionByName(filled.select(columns))
     first = F.min(F.struct("row_no", "point_filled", "district_filled"))
-    return filled.groupBy(*_SAME).agg(first.alias("first"), F.count(F.lit(1)).alias("n_copies")).select(
+    # Nearly all reports differ, so merging them before the shuffle would only fill a task's memory with its part of the table.
+    return filled.repartition(*_SAME).groupBy(*_SAME).agg(first.alias("first"), F.count(F.lit(1)).alias("n_copies")).select(
         "first.row_no", *_SAME, "first.point_filled", "first.district_filled", "n_copies")
 
 
