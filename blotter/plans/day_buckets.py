@@ -67,7 +67,8 @@ def naive_bayes_holdout_accuracy(spark: SparkSession, data_dir: str, seed: int =
                                  fraction: float = 0.8) -> DataFrame:
     """Accuracy and kappa of the day-bucket classifier on a seeded fifth of each category's
     bucket winners, fitted on the other ``ceil(0.8 n_c)`` winners of each category."""
-    winners = dominant_category(spark, data_dir)
+    # The split reads the winners several times; there is one per bucket, so they are written down instead of counted anew.
+    winners = cut_lineage(dominant_category(spark, data_dir), "bucket-winners")
     ranked = seeded_rank(winners, BUCKET_FEATURES, seed, ["category"])
     ranked = ranked.withColumn("is_train", F.col("draw_rank") <= F.ceil(F.col("group_size") * F.lit(fraction)))
     ranked = cut_lineage(ranked)

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from blotter.operators.sampling import seeded_rank
 from blotter.plans import day_buckets as db
 from blotter.plans import discriminant as di
 from blotter.plans import features as fe
@@ -155,3 +156,13 @@ def test_holdout_counts(spark, sf001):
     nb = db.naive_bayes_holdout_accuracy(spark, sf001).first()
     winners = db.dominant_category(spark, sf001).groupBy("category").count().toPandas()
     assert nb["n_holdout"] == int(sum(c - math.ceil(0.8 * c) for c in winners["count"]))
+
+
+def test_bucket_winners_are_counted_once(spark, sf001, monkeypatch):
+    def rank(winners, *args):
+        # The split reads its input several times, so this must not lead back to the reports.
+        assert not [f for f in winners.inputFiles() if "incident_reports" in f]
+        return seeded_rank(winners, *args)
+
+    monkeypatch.setattr(db, "seeded_rank", rank)
+    assert db.naive_bayes_holdout_accuracy(spark, sf001).first()["n_holdout"] > 0
