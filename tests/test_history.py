@@ -53,3 +53,14 @@ def test_feature_relevance(spark, sf001):
         loss = -sum(k * math.log((k - 1 + 30 * city[c] / len(rep)) / (sum(seen.values()) - 1 + 30))
                     for seen in levels.values() for c, k in seen.items()) / len(rep)
         assert got[name] == (len(levels), pytest.approx(loss, abs=1e-9))
+
+
+def test_probabilities_are_worked_out_once_per_place(spark, sf001, monkeypatch):
+    kept = []
+    monkeypatch.setattr("blotter.plans.history.cut_lineage", lambda df, name: kept.append(df.localCheckpoint()) or kept[-1])
+    from blotter.plans.history import address_history_probabilities
+
+    probs = address_history_probabilities(spark, sf001)[0]
+    queries = spark.read.parquet(sf001 + "/incident_queries.parquet")
+    assert probs.count() == queries.count()
+    assert kept[0].count() == kept[0].select("of_district", "of_address").distinct().count() < queries.count()
