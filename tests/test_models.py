@@ -2,8 +2,10 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators.encoding import PARTS, indicator_levels
 from blotter.operators.sampling import seeded_rank
 from blotter.plans import day_buckets as db
 from blotter.plans import discriminant as di
@@ -144,6 +146,23 @@ def test_logistic_submission_laws(spark, sf001):
     _check_laws(spark, sf001, lm.logistic_submission(spark, sf001))
 
 
+def test_logistic_model_reads_reports_once_and_scores_each_combination_once(spark, sf001, monkeypatch):
+    def levels(rows):
+        assert not [f for f in rows.inputFiles() if "incident_reports" in f]
+        return indicator_levels(rows)
+
+    def scored(rows, *args):
+        assert rows.count() == rows.select(*PARTS).distinct().count()
+        return with_margins(rows, *args)
+
+    with_margins = lm.with_margins
+    monkeypatch.setattr(lm, "indicator_levels", levels)
+    monkeypatch.setattr(lm, "with_margins", scored)
+    monkeypatch.setattr(lm, "fit_one_vs_rest", lambda table, classes, size, loss: np.zeros((classes, size)))
+    probs = lm.logistic_submission(spark, sf001).toPandas()
+    assert probs["prob"].to_numpy() == pytest.approx(1 / probs["prob"].gt(0).groupby(probs["id"]).transform("sum") * probs["prob"].gt(0))
+
+
 def test_neural_net_laws(spark, sf001):
     _check_laws(spark, sf001, nn.neural_net_submission(spark, sf001))
 
